@@ -19,7 +19,6 @@ flip; null or NaN prices count as 0.
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import Callable
 
 from pyspark.sql import Column
@@ -54,10 +53,8 @@ def full_weights(n: int) -> dict[int, int]:
     return {k: (1 if k < h else -1) for k in range(n)}
 
 
-def _weighted_sum(terms: list[Column]) -> Column:
-    if not terms:
-        return F.lit(0).cast("long")
-    return reduce(lambda a, b: a + b, terms)
+def _sum_sql(terms: list[str]) -> str:
+    return " + ".join(terms) if terms else "CAST(0 AS BIGINT)"
 
 
 def warmup_table(n: int) -> list[list[int]]:
@@ -70,23 +67,32 @@ def warmup_table(n: int) -> list[list[int]]:
     return table
 
 
-def divisor_expr(n: int, row_number: Column, back: Callable[[int], Column],
-                 warmup: str = "replay") -> Column:
-    """Column holding d_n in price cents.
+def divisor_sql(n: int, row_number: str, back: Callable[[int], str],
+                warmup: str = "replay") -> str:
+    """SQL expression of d_n in price cents.
 
-    ``row_number`` is the 1-based position r of the row in its series and
-    ``back(k)`` the price k rows back (0 for k = 0 is the row's own price;
-    must already be 0 where the price is null or NaN).
+    ``row_number`` names the 1-based position r of the row in its series and
+    ``back(k)`` is SQL for the price k rows back (k = 0 is the row's own
+    price; it must already be 0 where the price is null or NaN).  Full
+    windows are a fixed sum; warm-up rows look their weights up in a small
+    literal table indexed by r.
     """
     check_length(n)
     if warmup not in WARMUP_MODES:
         raise ValueError(f"warmup must be one of {WARMUP_MODES}, got {warmup!r}")
-    full = _weighted_sum([back(k) if w > 0 else -back(k)
-                          for k, w in sorted(full_weights(n).items())])
+    full = _sum_sql([f"{'' if w > 0 else '-'}{back(k)}"
+                     for k, w in sorted(full_weights(n).items())])
     if warmup == "zero":
-        early = F.lit(0).cast("long")
+        early = "CAST(0 AS BIGINT)"
     else:
-        table = F.lit(warmup_table(n))
-        weights = F.element_at(table, row_number.cast("int"))
-        early = _weighted_sum([F.element_at(weights, k + 1) * back(k) for k in range(n)])
-    return F.when(row_number >= n, full).otherwise(early)
+        rows = ", ".join("array(" + ", ".join(str(w) for w in row) + ")"
+                         for row in warmup_table(n))
+        weights = f"element_at(array({rows}), CAST({row_number} AS INT))"
+        early = _sum_sql([f"element_at({weights}, {k + 1}) * {back(k)}" for k in range(n)])
+    return f"CASE WHEN {row_number} >= {n} THEN {full} ELSE {early} END"
+
+
+def divisor_expr(n: int, row_number: str, back: Callable[[int], str],
+                 warmup: str = "replay") -> Column:
+    """Column of d_n in cents; see ``divisor_sql``."""
+    return F.expr(divisor_sql(n, row_number, back, warmup))

@@ -136,10 +136,10 @@ def with_divisors(numbered: DataFrame, lengths: Sequence[int] = DIVISOR_LENGTHS,
     lags = [F.lag("cents", k).over(w).alias(f"back{k}") for k in range(1, halo + 1)]
     x = x.select("*", *lags).where(F.col("part") == F.col("chunk"))
 
-    def back(k: int) -> Column:
-        return F.col("cents") if k == 0 else F.coalesce(F.col(f"back{k}"), F.lit(0).cast("long"))
+    def back(k: int) -> str:
+        return "cents" if k == 0 else f"coalesce(back{k}, 0L)"
 
-    divisors = [divisor_expr(n, F.col("r"), back, warmup).alias(divisor_column(n))
+    divisors = [divisor_expr(n, "r", back, warmup).alias(divisor_column(n))
                 for n in lengths]
     return x.select("symbol", "increment", "price", "zero", "traded", "cents", "r", "t",
                     *divisors)

@@ -19,7 +19,6 @@ chunk, so a long series never lands in a single task.
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,21 +38,27 @@ def used_lengths(signals: Sequence[System]) -> list[int]:
     return sorted({n for s in signals for n in s.lengths})
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def signal_array(signals: Sequence[System], lengths: Sequence[int]) -> Column:
     """Literal array with one struct per signal: name, zero weight, and one
-    integer weight per divisor length."""
+    integer weight per divisor length.  Built as one SQL expression so a
+    large catalogue costs a single call to construct."""
     structs = []
     for s in signals:
-        fields = [F.lit(s.name).alias("system"), F.lit(1 if s.with_zero else 0).alias("wz")]
-        fields += [F.lit(s.weight(n)).alias(f"w{n}") for n in lengths]
-        structs.append(F.struct(*fields))
-    return F.array(*structs)
+        fields = [f"'system', {_sql_text(s.name)}", f"'wz', {1 if s.with_zero else 0}"]
+        fields += [f"'w{n}', {s.weight(n)}" for n in lengths]
+        structs.append("named_struct(" + ", ".join(fields) + ")")
+    return F.expr("array(" + ", ".join(structs) + ")")
 
 
 def _dot(lengths: Sequence[int], prefix: str = "") -> Column:
-    terms = [F.col("s.wz") * F.col(f"{prefix}zero") * F.lit(PRICE_SCALE)]
-    terms += [F.col(f"s.w{n}") * F.col(f"{prefix}{divisor_column(n)}") for n in lengths]
-    return reduce(lambda a, b: a + b, terms)
+    """The signal in cents: zero seed plus the weighted divisors."""
+    terms = [f"CAST(s.wz * {prefix}zero AS BIGINT) * {PRICE_SCALE}"]
+    terms += [f"s.w{n} * {prefix}{divisor_column(n)}" for n in lengths]
+    return F.expr(" + ".join(terms))
 
 
 def _check_signals(signals: Sequence[System]) -> list[System]:
