@@ -218,3 +218,44 @@ def trip_question_job(trips: DataFrame, name: str = DEFAULT_STATION, factor: int
         F.sum("duration").alias("total_duration"))
     top_zip = busiest_zip(trips).select("zip_code").scalar()
     return totals.select("*", top_zip.alias("busiest_zip"))
+
+
+TRIP_CHECKS = ("repeated_row", "null_start_date", "null_end_date", "unknown_start_terminal",
+               "unknown_end_terminal", "negative_duration", "name_mismatch",
+               "bad_subscriber_type")
+
+
+def trip_validation(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Data-quality counts, one row per check (all eight always present).
+
+    Trip-only checks are one aggregation; checks against the station table
+    first count trips per terminal (and start name), then join those small
+    counts to the stations, never the trip rows themselves."""
+    per_row = trips.agg(
+        F.count_if(F.col("start_date").isNull()).alias("null_start_date"),
+        F.count_if(F.col("end_date").isNull()).alias("null_end_date"),
+        F.count_if(F.col("duration") < 0).alias("negative_duration"),
+        F.count_if(~F.coalesce(F.col("subscriber_type").isin("Subscriber", "Customer"),
+                               F.lit(False))).alias("bad_subscriber_type"))
+    repeats = trips.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("n")).agg(
+        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("repeated_row"))
+    ids = stations.select(F.col("station_id").alias("sid"), F.col("name").alias("sname"))
+    starts = trips.groupBy("start_terminal", "start_station").agg(F.count(F.lit(1)).alias("n"))
+    starts = starts.join(ids, starts.start_terminal == ids.sid, "left").agg(
+        F.coalesce(F.sum(F.when(F.col("sid").isNull(), F.col("n"))), F.lit(0))
+        .alias("unknown_start_terminal"),
+        F.coalesce(F.sum(F.when(F.col("sid").isNotNull()
+                                & ~F.col("sname").eqNullSafe(F.col("start_station")), F.col("n"))),
+                   F.lit(0)).alias("name_mismatch"))
+    ends = trips.groupBy("end_terminal").agg(F.count(F.lit(1)).alias("n"))
+    ends = ends.join(ids, ends.end_terminal == ids.sid, "left").agg(
+        F.coalesce(F.sum(F.when(F.col("sid").isNull(), F.col("n"))), F.lit(0))
+        .alias("unknown_end_terminal"))
+    parts = {"repeated_row": repeats, "unknown_start_terminal": starts,
+             "name_mismatch": starts, "unknown_end_terminal": ends}
+    out = None
+    for check in TRIP_CHECKS:
+        src = parts.get(check, per_row)
+        row = src.select(F.lit(check).alias("check"), F.col(check).cast("long").alias("violations"))
+        out = row if out is None else out.unionByName(row)
+    return out

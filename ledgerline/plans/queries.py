@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import analytics, specs, stats, trading, trips
+from ledgerline.operators import (
+    analytics, models, network, sketches, specs, stats, trading, trips)
 from ledgerline.operators import series as series_ops
 from ledgerline.plans import jobs
 from ledgerline.session import work_dir
 from ledgerline.sources import tables, trip_csv
+from ledgerline.streaming import jobs as streams
 
 
 def _quotes(spark, folder):
@@ -288,3 +290,65 @@ def trip_typed_scan(spark: SparkSession, folder: str) -> DataFrame:
 def trip_etl_job(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "trip_etl_job")
     return jobs.trip_etl_job(_lines(spark, folder), f"{out}/trips", f"{out}/quarantine")
+
+
+def trip_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.trip_validation(_trips(spark, folder), _stations(spark, folder))
+
+
+def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_duration_quantiles(_trips(spark, folder))
+
+
+def approx_distinct_bikes_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_bikes_by_day(_trips(spark, folder))
+
+
+def approx_top_zips(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_top_zips(_trips(spark, folder))
+
+
+def station_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return network.station_flow_rank(_trips(spark, folder), _stations(spark, folder))
+
+
+def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.trip_duration_model(_trips(spark, folder))
+
+
+def system_weight_fit(spark: SparkSession, folder: str) -> DataFrame:
+    return models.system_weight_fit(_quotes(spark, folder))
+
+
+# Streams over the table files of the folder
+
+def streaming_station_day_counts(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_dir(spark, "station_day_counts")
+    query = streams.station_day_counts_stream(spark, folder, f"{out}/checkpoint",
+                                              f"{out}/counts", file_glob="trips.parquet")
+    streams.run_until_caught_up(query)
+    return streams.read_station_day_counts(spark, f"{out}/counts")
+
+
+def trip_etl_streaming_job(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_dir(spark, "trip_etl_stream")
+    query = streams.trip_etl_stream(spark, folder, f"{out}/checkpoint", f"{out}/trips",
+                                    f"{out}/quarantine", file_glob="trip_lines.parquet")
+    streams.run_until_caught_up(query)
+    return streams.read_trip_etl_output(spark, f"{out}/trips")
+
+
+def backtest_streaming_job(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_dir(spark, "backtest_stream")
+    query = streams.symbol_table_stream(spark, folder, f"{out}/checkpoint", f"{out}/state",
+                                        trading.backtest, file_glob="quotes.parquet")
+    streams.run_until_caught_up(query)
+    return streams.read_symbol_table(spark, f"{out}/state")
+
+
+def live_positions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_dir(spark, "positions_stream")
+    query = streams.symbol_table_stream(spark, folder, f"{out}/checkpoint", f"{out}/state",
+                                        analytics.open_positions, file_glob="quotes.parquet")
+    streams.run_until_caught_up(query)
+    return streams.read_symbol_table(spark, f"{out}/state")
