@@ -26,7 +26,7 @@ def trip_split(trip_id, train_percent: int = 80):
         F.lit("test"))
 
 
-def trip_duration_model(trips: DataFrame, shrink: float = 5.0, train_percent: int = 80) -> DataFrame:
+def trip_duration_model(trips: DataFrame, shrink: float = 50.0, train_percent: int = 80) -> DataFrame:
     """Predict each trip's duration from its start and end stations, start
     hour and rider type.
 
