@@ -70,20 +70,23 @@ def open_positions(quotes: DataFrame, signals: Sequence[System] | None = None,
     """Open position of every signal on every instrument after its last
     traded row, with the entry (last position change) and the unrealised
     profit at the last close."""
+    sigs = trading.check_signals(_signals(signals))
     numbered = series.number_series(quotes, bucket_bits)
-    rows = trading.signal_rows(None, _signals(signals), warmup, chunk_rows=chunk_rows,
-                               numbered=numbered)
-    partials = trading.chunk_partials(trading.change_rows(rows))
-    last = partials.groupBy("symbol", "system").agg(
-        F.max_by(F.col("last"), F.col("last.t")).alias("e"))
+    rows = trading.signal_rows(None, sigs, warmup, chunk_rows=chunk_rows, numbered=numbered)
+    changes = trading.change_rows(rows)
+    per_chunk = changes.groupBy("symbol", "part", "sid").agg(
+        F.max("t").alias("t"), F.max_by("increment", "t").alias("increment"),
+        F.max_by("cents", "t").alias("cents"), F.max_by("position", "t").alias("position"))
+    last = per_chunk.groupBy("symbol", "sid").agg(
+        F.max_by("increment", "t").alias("entry_increment"),
+        F.max_by("cents", "t").alias("entry_cents"), F.max_by("position", "t").alias("position"))
     x = last.join(last_traded(numbered), "symbol")
-    pos = F.col("e.position")
+    pos = F.col("position")
     return x.select(
-        "symbol", "system", pos.cast("int").alias("position"),
-        F.col("e.increment").alias("entry_increment"),
-        from_cents(F.col("e.cents")).alias("entry_price"),
+        "symbol", trading.signal_name(sigs).alias("system"), pos.cast("int").alias("position"),
+        "entry_increment", from_cents(F.col("entry_cents")).alias("entry_price"),
         "last_increment", from_cents(F.col("last_cents")).alias("last_price"),
-        from_cents(pos * (F.col("last_cents") - F.col("e.cents"))).alias("unrealised"))
+        from_cents(pos * (F.col("last_cents") - F.col("entry_cents"))).alias("unrealised"))
 
 
 def _chunk_segments(changes: DataFrame) -> DataFrame:
@@ -91,14 +94,14 @@ def _chunk_segments(changes: DataFrame) -> DataFrame:
     pending price and position), and running-total statistics of the
     remaining trades: their sum, highest and lowest prefix sum (0 for the
     empty prefix included) and largest drop within them."""
-    w = Window.partitionBy("symbol", "part", "system").orderBy("t")
+    w = Window.partitionBy("symbol", "part", "sid").orderBy("t")
     running = w.rowsBetween(Window.unboundedPreceding, 0)
     x = changes.withColumn("rn", F.row_number().over(w))
     x = x.withColumn("rest", F.when(F.col("rn") == 1, F.lit(0)).otherwise(F.col("profit")))
     x = x.withColumn("cum", F.sum("rest").over(running))
     x = x.withColumn("drop", F.max("cum").over(running) - F.col("cum"))
     first = F.col("rn") == 1
-    return x.groupBy("symbol", "part", "system").agg(
+    return x.groupBy("symbol", "part", "sid").agg(
         F.count(F.lit(1)).alias("trades"),
         F.max(F.when(first, F.col("profit"))).alias("first_profit"),
         F.max(F.when(first & F.col("profit").isNull(), F.col("cents"))).alias("pending_cents"),
@@ -110,7 +113,7 @@ def _chunk_segments(changes: DataFrame) -> DataFrame:
 
 
 def _resolve_first(seg: DataFrame) -> DataFrame:
-    earlier = Window.partitionBy("symbol", "system").orderBy("part").rowsBetween(
+    earlier = Window.partitionBy("symbol", "sid").orderBy("part").rowsBetween(
         Window.unboundedPreceding, -1)
     seg = seg.withColumn("carried", F.last("last_cents", ignorenulls=True).over(earlier))
     first = F.coalesce(F.col("first_profit"),
@@ -127,25 +130,26 @@ def drawdown_by_system(quotes: DataFrame, signals: Sequence[System] | None = Non
     Each chunk is summarised as (total, highest prefix, lowest prefix,
     largest drop); these combine associatively, so a window over the small
     per-chunk table adds the running offset of earlier chunks."""
-    rows = trading.signal_rows(quotes, _signals(signals), warmup, bucket_bits, chunk_rows)
+    sigs = trading.check_signals(_signals(signals))
+    rows = trading.signal_rows(quotes, sigs, warmup, bucket_bits, chunk_rows)
     seg = _resolve_first(_chunk_segments(trading.change_rows(rows)))
     x = seg.select(
-        "symbol", "system", "part", "trades",
+        "symbol", "sid", "part", "trades",
         (F.col("first") + F.col("rest_sum")).alias("total"),
         F.greatest(F.lit(0), F.col("first") + F.col("rest_max")).alias("hi"),
         F.least(F.lit(0), F.col("first") + F.col("rest_min")).alias("lo"),
         F.greatest(F.col("rest_drop"), -(F.col("first") + F.col("rest_min")), F.lit(0)).alias("dd"))
-    earlier = Window.partitionBy("symbol", "system").orderBy("part").rowsBetween(
+    earlier = Window.partitionBy("symbol", "sid").orderBy("part").rowsBetween(
         Window.unboundedPreceding, -1)
     x = x.withColumn("offset", F.coalesce(F.sum("total").over(earlier), F.lit(0)))
     x = x.withColumn("peak", F.col("offset") + F.col("hi"))
     x = x.withColumn("peak_before", F.coalesce(F.max("peak").over(earlier), F.lit(0)))
     x = x.withColumn("chunk_dd", F.greatest(
         F.col("dd"), F.col("peak_before") - (F.col("offset") + F.col("lo"))))
-    out = x.groupBy("symbol", "system").agg(
+    out = x.groupBy("symbol", "sid").agg(
         F.sum("trades").alias("trades"), F.sum("total").alias("total"),
         F.max("peak").alias("peak"), F.max("chunk_dd").alias("dd"))
-    return out.select("symbol", "system", "trades",
+    return out.select("symbol", trading.signal_name(sigs).alias("system"), "trades",
                       from_cents(F.col("total")).alias("grand_total"),
                       from_cents(F.greatest(F.col("peak"), F.lit(0))).alias("peak_total"),
                       from_cents(F.col("dd")).alias("max_drawdown"))
@@ -164,32 +168,32 @@ def walk_forward_selection(quotes: DataFrame, block: int = 250,
     equi-join on (symbol, block + 1), never a window over a whole series."""
     if block < 1:
         raise ValueError("block must be at least 1")
-    sigs = _signals(signals)
+    sigs = trading.check_signals(_signals(signals))
     numbered = series.number_series(quotes, bucket_bits)
     rows = trading.signal_rows(None, sigs, warmup, chunk_rows=chunk_rows, numbered=numbered)
     changes = trading.change_rows(rows)
     block_of = (F.expr(f"(t - 1) div {int(block)}") + 1).cast("int")
     known = (changes.where(F.col("profit").isNotNull())
-             .groupBy("symbol", "system", block_of.alias("block"))
+             .groupBy("symbol", "sid", block_of.alias("block"))
              .agg(F.sum("profit").alias("p")))
     resolved = trading.resolve_chunks(trading.chunk_partials(changes))
     pending = resolved.where(F.col("pending_profit").isNotNull()).select(
-        "symbol", "system",
+        "symbol", "sid",
         (F.expr(f"(pending_t - 1) div {int(block)}") + 1).cast("int").alias("block"),
         F.col("pending_profit").alias("p"))
-    profits = known.unionByName(pending).groupBy("symbol", "system", "block").agg(
+    profits = known.unionByName(pending).groupBy("symbol", "sid", "block").agg(
         F.sum("p").alias("p"))
     blocks = (numbered.where(F.col("traded")).groupBy("symbol", block_of.alias("block"))
               .agg(F.min("increment").alias("first_increment")))
-    names = F.array(*[F.lit(s.name) for s in sigs])
-    grid = blocks.withColumn("system", F.explode(names))
-    grid = grid.join(profits, ["symbol", "block", "system"], "left").withColumn(
+    grid = trading.explode_signals(blocks, sigs)
+    grid = grid.join(profits, ["symbol", "block", "sid"], "left").withColumn(
         "p", F.coalesce(F.col("p"), F.lit(0).cast("long")))
-    order = F.struct((-F.col("p")).alias("p"), F.col("system").alias("s"))
-    winners = grid.groupBy("symbol", "block").agg(F.min_by("system", order).alias("system"))
-    winners = winners.select("symbol", (F.col("block") + 1).alias("block"), "system")
-    out = winners.join(grid, ["symbol", "block", "system"])
-    return out.select("symbol", "block", "first_increment", "system",
+    order = F.struct((-F.col("p")).alias("p"), trading.signal_name(sigs).alias("s"))
+    winners = grid.groupBy("symbol", "block").agg(F.min_by("sid", order).alias("sid"))
+    winners = winners.select("symbol", (F.col("block") + 1).alias("block"), "sid")
+    out = winners.join(grid, ["symbol", "block", "sid"])
+    return out.select("symbol", "block", "first_increment",
+                      trading.signal_name(sigs).alias("system"),
                       from_cents(F.col("p")).alias("block_profit"))
 
 

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.systems import DIVISOR_LENGTHS, divisor_column
+from ledgerline.functions.systems import DIVISOR_LENGTHS, System, divisor_column
 from ledgerline.operators import series, trading
 from ledgerline.operators.trips import start_time
 
@@ -136,7 +136,7 @@ def system_weight_fit(quotes: DataFrame, fold_rows: int = 50, folds: int = 5,
     prev = F.col("w_one") + sum((F.col(w) * F.col(f"prev_{f}") for w, f in
                                  zip(WEIGHT_COLUMNS[1:], FEATURES[1:])), F.lit(0.0))
     scored = scored.withColumn("signal", sig).withColumn("prev_signal", prev).withColumn(
-        "system", F.lit("fitted"))
+        "sid", F.lit(0))
 
     test = scored.where(F.col("held_out") & F.col("y").isNotNull())
     quality = test.groupBy("symbol").agg(
@@ -144,9 +144,10 @@ def system_weight_fit(quotes: DataFrame, fold_rows: int = 50, folds: int = 5,
         F.avg((trading.position_of(F.col("signal")) == F.col("y")).cast("double")).alias(
             "test_hit_rate"),
         F.avg((F.col("y") > 0).cast("double")).alias("test_up_rate"))
+    fitted = [System("fitted", (), False)]
     stats = trading.stats_from_chunks(trading.resolve_chunks(trading.chunk_partials(
         trading.change_rows(scored.select("symbol", "part", "t", "increment", "price", "cents",
-                                          "system", "signal", "prev_signal")))))
+                                          "sid", "signal", "prev_signal")))), fitted)
     out = (weights.join(gram.select("symbol", "train_rows"), "symbol")
            .join(quality, "symbol", "left").join(stats.drop("system"), "symbol"))
     return out.select(

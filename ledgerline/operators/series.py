@@ -31,7 +31,7 @@ from ledgerline.functions.split_ma import divisor_expr
 from ledgerline.functions.systems import DIVISOR_LENGTHS, check_length, divisor_column
 
 DEFAULT_BUCKET_BITS = 16
-DEFAULT_CHUNK_ROWS = 1 << 16
+DEFAULT_CHUNK_ROWS = 1 << 13
 PRICE_SCALE = 100  # prices carry at most two decimals; sums run in cents
 
 
@@ -126,23 +126,45 @@ def with_halo(df: DataFrame, order_col: str, chunk_rows: int, back: int,
 
 
 def with_divisors(numbered: DataFrame, lengths: Sequence[int] = DIVISOR_LENGTHS,
-                  chunk_rows: int = DEFAULT_CHUNK_ROWS, warmup: str = "replay") -> DataFrame:
+                  chunk_rows: int = DEFAULT_CHUNK_ROWS, warmup: str = "replay",
+                  partitions: int | None = None) -> DataFrame:
     """Add ``d{n}`` (split moving average of length n, in cents) for each
-    length to the rows of ``number_series``; keeps every distinct row."""
+    length to the rows of ``number_series``; keeps every distinct row.
+
+    Rows from the ``max(lengths)``-th of each series on take full windows:
+    two sliding-frame sums per length over chunks with a halo.  The first
+    rows of each series (at most ``max(lengths) - 1`` per series) take the
+    replayed warm-up values in a separate small branch.
+    """
     lengths = [check_length(n) for n in lengths]
-    halo = max(lengths) - 1
+    longest = max(lengths)
+    halo = longest - 1
     x = with_halo(numbered, "r", chunk_rows, halo)
+    x = x.repartition(partitions or expansion_partitions(x), "symbol", "part")
     w = Window.partitionBy("symbol", "part").orderBy("r")
-    lags = [F.lag("cents", k).over(w).alias(f"back{k}") for k in range(1, halo + 1)]
-    x = x.select("*", *lags).where(F.col("part") == F.col("chunk"))
+    sums = []
+    for n in lengths:
+        h = n // 2
+        sums.append(F.sum("cents").over(w.rowsBetween(1 - h, 0)).alias(f"front{n}"))
+        sums.append(F.sum("cents").over(w.rowsBetween(1 - n, -h)).alias(f"back{n}"))
+    full = (x.select("*", *sums)
+            .where((F.col("part") == F.col("chunk")) & (F.col("r") >= longest))
+            .select("symbol", "increment", "price", "zero", "traded", "cents", "r", "t",
+                    *[(F.col(f"front{n}") - F.col(f"back{n}")).alias(divisor_column(n))
+                      for n in lengths]))
+
+    first = numbered.where(F.col("r") < longest)
+    wf = Window.partitionBy("symbol").orderBy("r")
+    first = first.select("*", *[F.lag("cents", k).over(wf).alias(f"lag{k}")
+                                for k in range(1, halo + 1)])
 
     def back(k: int) -> str:
-        return "cents" if k == 0 else f"coalesce(back{k}, 0L)"
+        return "cents" if k == 0 else f"coalesce(lag{k}, 0L)"
 
-    divisors = [divisor_expr(n, "r", back, warmup).alias(divisor_column(n))
-                for n in lengths]
-    return x.select("symbol", "increment", "price", "zero", "traded", "cents", "r", "t",
-                    *divisors)
+    early = first.select("symbol", "increment", "price", "zero", "traded", "cents", "r", "t",
+                         *[divisor_expr(n, "r", back, warmup).alias(divisor_column(n))
+                           for n in lengths])
+    return full.unionByName(early)
 
 
 def series_divisors(quotes: DataFrame, lengths: Sequence[int] = DIVISOR_LENGTHS,

@@ -7,14 +7,16 @@ one unit at that row's price with no costs.  The trade realises
 price of the previous trade; the opening trade realises 0 (a tie) and the
 last position stays open.
 
-Plan.  ``trading_rows`` gives each traded row its ten divisors and those of
-the previous traded row.  A system is linear in the divisors, so exploding a
-literal array of system weights yields every system's current and previous
-signal as two dot products, with no join.  Only rows whose position changes
-survive (about a quarter).  Their entry price is a ``lag`` inside the
-row's chunk; the first trade of each chunk gets its entry price from a small
-per-chunk summary, carried forward over chunks.  Aggregation is partial per
-chunk, so a long series never lands in a single task.
+Plan.  ``trading_rows`` gives each traded row its divisors and those of the
+previous traded row.  A system is linear in the divisors, so exploding the
+signal ids 0 .. S-1 and looking up each id's integer weights in small
+literal arrays yields every system's current and previous signal as two
+dot products, with no join.  Only rows whose position changes survive
+(about a quarter).  Their entry price is a ``lag`` inside the row's chunk;
+the first trade of each chunk gets its entry price from a small per-chunk
+summary, carried forward over chunks.  Aggregation is partial per chunk, so
+a long series never lands in a single task.  Signals are carried as integer
+ids and named only in the output.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.systems import (
-    DIVISOR_LENGTHS, System, default_signals, divisor_column, make_system)
+    System, default_signals, default_systems, divisor_column, make_system)
 from ledgerline.operators.series import (
     DEFAULT_BUCKET_BITS, DEFAULT_CHUNK_ROWS, PRICE_SCALE, from_cents, number_distinct,
     series_divisors, trading_rows)
@@ -38,37 +40,57 @@ def used_lengths(signals: Sequence[System]) -> list[int]:
     return sorted({n for s in signals for n in s.lengths})
 
 
+def check_signals(signals: Sequence[System]) -> list[System]:
+    signals = list(signals)
+    if not signals:
+        raise ValueError("at least one signal is needed")
+    names = [s.name for s in signals]
+    if len(set(names)) != len(names):
+        raise ValueError("signal names must be unique")
+    return signals
+
+
 def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def signal_array(signals: Sequence[System], lengths: Sequence[int]) -> Column:
-    """Literal array with one struct per signal: name, zero weight, and one
-    integer weight per divisor length.  Built as one SQL expression so a
-    large catalogue costs a single call to construct."""
+def signal_name(signals: Sequence[System], sid: str = "sid") -> Column:
+    """Name of signal ``sid`` (0-based position in ``signals``)."""
+    names = "array(" + ", ".join(_sql_text(s.name) for s in signals) + ")"
+    return F.expr(f"element_at({names}, {sid} + 1)")
+
+
+def _weights_sql(signals: Sequence[System], lengths: Sequence[int]) -> str:
     structs = []
-    for s in signals:
-        fields = [f"'system', {_sql_text(s.name)}", f"'wz', {1 if s.with_zero else 0}"]
-        fields += [f"'w{n}', {s.weight(n)}" for n in lengths]
+    for i, s in enumerate(signals):
+        fields = [f"'sid', {i}", f"'wz', {1.0 if s.with_zero else 0.0}D"]
+        fields += [f"'w{n}', {float(s.weight(n))}D" for n in lengths]
         structs.append("named_struct(" + ", ".join(fields) + ")")
-    return F.expr("array(" + ", ".join(structs) + ")")
+    return "array(" + ", ".join(structs) + ")"
 
 
-def _dot(lengths: Sequence[int], prefix: str = "") -> Column:
-    """The signal in cents: zero seed plus the weighted divisors."""
-    terms = [f"CAST(s.wz * {prefix}zero AS BIGINT) * {PRICE_SCALE}"]
-    terms += [f"s.w{n} * {prefix}{divisor_column(n)}" for n in lengths]
-    return F.expr(" + ".join(terms))
+def signal_sql(signals: Sequence[System], lengths: Sequence[int], prefix: str = "") -> str:
+    """SQL of the signal in cents for the exploded weights ``s``: the zero
+    seed (for systems) plus the weighted divisors.
 
+    Doubles hold these sums exactly (integer cents times small integer
+    weights, far below 2**53), and double arithmetic keeps the generated
+    code free of overflow checks, which matters in the widest stage."""
+    terms = []
+    if any(s.with_zero for s in signals):
+        terms.append(f"s.wz * CAST({prefix}zero AS DOUBLE) * {float(PRICE_SCALE)}D")
+    for n in lengths:
+        if any(s.weight(n) for s in signals):
+            terms.append(f"s.w{n} * CAST({prefix}{divisor_column(n)} AS DOUBLE)")
+    return " + ".join(terms)
 
-def _check_signals(signals: Sequence[System]) -> list[System]:
-    signals = list(signals)
-    if not signals:
-        raise ValueError("at least one signal is needed")
-    names = [s.name for s in signals]
-    if len(set(names)) != len(names):
-        raise ValueError("signal names must be unique")
-    return signals
+
+def explode_signals(rows: DataFrame, signals: Sequence[System],
+                    lengths: Sequence[int] = ()) -> DataFrame:
+    """Each row once per signal: ``s`` holds the signal's id and weights
+    (a literal array, so no join), ``sid`` its id 0 .. len(signals) - 1."""
+    x = rows.withColumn("s", F.explode(F.expr(_weights_sql(signals, lengths))))
+    return x.withColumn("sid", F.col("s.sid"))
 
 
 def signal_rows(quotes: DataFrame | None, signals: Sequence[System], warmup: str = "replay",
@@ -77,21 +99,20 @@ def signal_rows(quotes: DataFrame | None, signals: Sequence[System], warmup: str
                 ) -> DataFrame:
     """One row per traded row and signal, partitioned by series chunk.
 
-    Columns: symbol, part, t, increment, price, cents, next_cents, zero,
-    system, signal and prev_signal (cents; prev_signal is the previous traded
-    row's signal, null on a series' first traded row).  ``numbered`` may
-    supply numbered distinct rows instead of ``quotes``.
+    Columns: symbol, part, t, increment, price, cents, next_cents, sid,
+    signal and prev_signal (cents, as exact doubles; prev_signal is the
+    previous traded row's signal, null on a series' first traded row).  ``numbered`` may supply
+    numbered distinct rows instead of ``quotes``.
     """
-    signals = _check_signals(signals)
+    signals = check_signals(signals)
     lengths = used_lengths(signals)
     div = series_divisors(quotes, lengths, warmup, bucket_bits, chunk_rows, numbered)
     carry = ["zero"] + [divisor_column(n) for n in lengths]
     tr = trading_rows(div, carry, chunk_rows)
-    x = tr.withColumn("s", F.explode(signal_array(signals, lengths)))
-    return x.select("symbol", "part", "t", "increment", "price", "cents", "next_cents", "zero",
-                    F.col("s.system").alias("system"),
-                    _dot(lengths).alias("signal"),
-                    _dot(lengths, "prev_").alias("prev_signal"))
+    x = explode_signals(tr, signals, lengths)
+    return x.select("symbol", "part", "t", "increment", "price", "cents", "next_cents", "sid",
+                    F.expr(signal_sql(signals, lengths)).alias("signal"),
+                    F.expr(signal_sql(signals, lengths, "prev_")).alias("prev_signal"))
 
 
 def position_of(signal: Column) -> Column:
@@ -111,7 +132,9 @@ def change_rows(rows: DataFrame) -> DataFrame:
     a chunk's first trade when its entry lies in an earlier chunk; see
     ``resolve_chunks``."""
     ch = with_positions(rows).where(F.col("position") != F.col("prev_position"))
-    w = Window.partitionBy("symbol", "part", "system").orderBy("t")
+    ch = ch.select("symbol", "part", "sid", "t", "increment", "price", "cents", "position",
+                   "prev_position")
+    w = Window.partitionBy("symbol", "part", "sid").orderBy("t")
     ch = ch.withColumn("entry_cents", F.lag("cents", 1).over(w))
     profit = (F.when(F.col("prev_position") == 0, F.lit(0).cast("long"))
               .when(F.col("entry_cents").isNotNull(),
@@ -119,22 +142,21 @@ def change_rows(rows: DataFrame) -> DataFrame:
     return ch.withColumn("profit", profit)
 
 
-def _outcome_counts(profit: Column) -> list[Column]:
-    return [F.count_if(profit > 0).alias("wins"), F.count_if(profit < 0).alias("losses"),
-            F.count_if(profit == 0).alias("ties")]
-
-
 def chunk_partials(changes: DataFrame) -> DataFrame:
-    """Per (symbol, part, system): outcome counts and profit of the trades
-    whose entry is known, the pending first trade, and the last trade."""
+    """Per (symbol, part, sid): outcome counts and profit of the trades whose
+    entry is known, the pending first trade, and the last trade's price.
+    Every aggregate has a fixed-width buffer, so this is a hash aggregation
+    over the existing chunk partitioning."""
     pending = F.col("profit").isNull()
-    return changes.groupBy("symbol", "part", "system").agg(
-        *_outcome_counts(F.col("profit")),
-        F.coalesce(F.sum("profit"), F.lit(0).cast("long")).alias("total"),
+    p = F.col("profit")
+    return changes.groupBy("symbol", "part", "sid").agg(
+        F.count_if(p > 0).alias("wins"), F.count_if(p < 0).alias("losses"),
+        F.count_if(p == 0).alias("ties"),
+        F.coalesce(F.sum(p), F.lit(0).cast("long")).alias("total"),
         F.max(F.when(pending, F.col("cents"))).alias("pending_cents"),
         F.max(F.when(pending, F.col("prev_position"))).alias("pending_prev"),
         F.max(F.when(pending, F.col("t"))).alias("pending_t"),
-        F.max_by(F.struct("t", "increment", "cents", "position"), F.col("t")).alias("last"),
+        F.max_by(F.col("cents"), F.col("t")).alias("last_cents"),
     )
 
 
@@ -142,23 +164,23 @@ def resolve_chunks(partials: DataFrame) -> DataFrame:
     """Add ``carried`` (price of the last trade in an earlier chunk) and
     ``pending_profit`` (profit of the chunk's first trade when it was
     pending).  A window over the small per-chunk table, one partition per
-    (symbol, system)."""
-    earlier = Window.partitionBy("symbol", "system").orderBy("part").rowsBetween(
+    (symbol, signal)."""
+    earlier = Window.partitionBy("symbol", "sid").orderBy("part").rowsBetween(
         Window.unboundedPreceding, -1)
-    r = partials.withColumn("carried", F.last("last.cents", ignorenulls=True).over(earlier))
+    r = partials.withColumn("carried", F.last("last_cents", ignorenulls=True).over(earlier))
     return r.withColumn("pending_profit",
                         F.col("pending_prev") * (F.col("pending_cents") - F.col("carried")))
 
 
-def stats_from_chunks(resolved: DataFrame) -> DataFrame:
+def stats_from_chunks(resolved: DataFrame, signals: Sequence[System]) -> DataFrame:
     pp = F.col("pending_profit")
-    return resolved.groupBy("symbol", "system").agg(
+    return resolved.groupBy("symbol", "sid").agg(
         (F.sum("wins") + F.count_if(pp > 0)).alias("win_count"),
         (F.sum("losses") + F.count_if(pp < 0)).alias("loss_count"),
         (F.sum("ties") + F.count_if(pp == 0)).alias("tie_count"),
         (F.sum("total") + F.coalesce(F.sum(pp), F.lit(0))).alias("total_cents"),
     ).select(
-        "symbol", "system",
+        "symbol", signal_name(signals).alias("system"),
         F.lit(0.0).alias("position_price"), F.lit(0).alias("last_position"),
         "win_count", "loss_count", "tie_count",
         from_cents(F.col("total_cents")).alias("grand_total"))
@@ -170,19 +192,19 @@ def backtest(quotes: DataFrame, signals: Sequence[System] | None = None,
     """Stats of every signal on every series: one row per symbol with a
     traded row and per signal, columns ``STATS_COLUMNS``.  Defaults to the
     144 signals (ten divisors and the 134-system catalogue)."""
-    signals = default_signals() if signals is None else signals
+    signals = check_signals(default_signals() if signals is None else signals)
     rows = signal_rows(quotes, signals, warmup, bucket_bits, chunk_rows)
-    return stats_from_chunks(resolve_chunks(chunk_partials(change_rows(rows))))
+    return stats_from_chunks(resolve_chunks(chunk_partials(change_rows(rows))), signals)
 
 
 def backtest_distinct(distinct: DataFrame, signals: Sequence[System] | None = None,
                       warmup: str = "replay", chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """``backtest`` over rows already screened and made distinct by
     ``series.distinct_quotes``."""
-    signals = default_signals() if signals is None else signals
+    signals = check_signals(default_signals() if signals is None else signals)
     rows = signal_rows(None, signals, warmup, chunk_rows=chunk_rows,
                        numbered=number_distinct(distinct))
-    return stats_from_chunks(resolve_chunks(chunk_partials(change_rows(rows))))
+    return stats_from_chunks(resolve_chunks(chunk_partials(change_rows(rows))), signals)
 
 
 def one_system(team_a: Sequence[int] = (2,), team_b: Sequence[int] = (4,)) -> System:
@@ -211,20 +233,19 @@ def system_sweep(quotes: DataFrame, systems: Sequence[System] | None = None,
                  chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Signals of a catalogue (default: the 134 systems) on every distinct
     row of every series, null-price rows included."""
-    from ledgerline.functions.systems import default_systems
-    systems = _check_signals(default_systems() if systems is None else systems)
+    systems = check_signals(default_systems() if systems is None else systems)
     lengths = used_lengths(systems)
     div = series_divisors(quotes, lengths, warmup, bucket_bits, chunk_rows)
-    x = div.withColumn("s", F.explode(signal_array(systems, lengths)))
-    return x.select("symbol", "increment", "price", F.col("s.system").alias("system"),
-                    from_cents(_dot(lengths)).alias("signal"))
+    x = explode_signals(div, systems, lengths)
+    return x.select("symbol", "increment", "price", signal_name(systems).alias("system"),
+                    from_cents(F.expr(signal_sql(systems, lengths))).alias("signal"))
 
 
 def signal_points(quotes: DataFrame, signals: Sequence[System] | None = None, **kw) -> DataFrame:
     """Every traded row with each of the 144 signals (long format)."""
-    signals = default_signals() if signals is None else signals
+    signals = check_signals(default_signals() if signals is None else signals)
     rows = signal_rows(quotes, signals, **kw)
-    return rows.select("symbol", "system", "increment", "price",
+    return rows.select("symbol", signal_name(signals).alias("system"), "increment", "price",
                        from_cents(F.col("signal")).alias("signal"))
 
 
@@ -249,16 +270,15 @@ def position_changes(quotes: DataFrame, team_a: Sequence[int] = (2,),
 
 def ledger_rows(quotes: DataFrame, signals: Sequence[System], **kw) -> DataFrame:
     """Every trade of the given signals with its entry price resolved across
-    chunks: symbol, part, system, t, increment, price, cents, prev_position,
+    chunks: symbol, part, sid, t, increment, price, cents, prev_position,
     position, entry_cents (null on the opening trade) and profit (cents)."""
     changes = change_rows(signal_rows(quotes, signals, **kw))
-    carried = resolve_chunks(chunk_partials(changes)).select(
-        "symbol", "part", "system", "carried")
-    x = changes.join(carried, ["symbol", "part", "system"], "left")
+    carried = resolve_chunks(chunk_partials(changes)).select("symbol", "part", "sid", "carried")
+    x = changes.join(carried, ["symbol", "part", "sid"], "left")
     entry = F.coalesce(F.col("entry_cents"), F.col("carried"))
     profit = (F.when(F.col("prev_position") == 0, F.lit(0).cast("long"))
               .otherwise(F.col("prev_position") * (F.col("cents") - entry)))
-    return x.select("symbol", "part", "system", "t", "increment", "price", "cents",
+    return x.select("symbol", "part", "sid", "t", "increment", "price", "cents",
                     "prev_position", "position", entry.alias("entry_cents"),
                     profit.alias("profit"))
 
@@ -278,5 +298,3 @@ def trade_ledger(quotes: DataFrame, team_a: Sequence[int] = (2,), team_b: Sequen
                     from_cents(F.col("entry_cents")).alias("entry_price"),
                     from_cents(F.col("profit")).alias("profit"),
                     outcome_of(F.col("profit")).alias("outcome"))
-
-
