@@ -112,6 +112,13 @@ def quote_validation(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.quote_validation(_quotes(spark, folder))
 
 
+def quote_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Quote rows a backtest job sets aside: a null key, or one of two
+    different rows carrying the same (symbol, increment)."""
+    _, rejected = jobs.screen_quotes(jobs.read_quotes_fixed(spark, tables.table_path(folder, "quotes")))
+    return rejected
+
+
 def system_spec_validation(spark: SparkSession, folder: str) -> DataFrame:
     return specs.system_spec_validation(tables.read_system_specs(spark, folder))
 
@@ -287,6 +294,13 @@ def trip_typed_scan(spark: SparkSession, folder: str) -> DataFrame:
     return trip_csv.trip_typed_scan(_lines(spark, folder))
 
 
+def trip_export_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Export lines the trip ETL sets aside, with file, line number, text and
+    reason."""
+    rows = trip_csv.export_rows(trip_csv.typed_lines(_lines(spark, folder)))
+    return rows.where(rows.reason.isNotNull()).select("file_name", "line_no", "line", "reason")
+
+
 def trip_etl_job(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "trip_etl_job")
     return jobs.trip_etl_job(_lines(spark, folder), f"{out}/trips", f"{out}/quarantine")
