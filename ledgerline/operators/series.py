@@ -54,11 +54,13 @@ def distinct_quotes(quotes: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -
     """Distinct quote rows with their increment bucket.
 
     The shuffle is by ``(symbol, bucket)`` so the later numbering window
-    reuses it; exact repeated rows count once.
+    reuses it; exact repeated rows count once.  The partition count is
+    fixed because the rows are narrow while the work per row downstream is
+    not, so merging partitions by bytes would starve the later stages.
     """
-    q = quotes.select("symbol", "increment", "price", "zero")
-    q = q.withColumn("bucket", F.shiftright("increment", bucket_bits))
-    return q.repartition("symbol", "bucket").dropDuplicates()
+    q = quotes.select("symbol", "increment", "price", "zero",
+                      F.shiftright("increment", bucket_bits).alias("bucket"))
+    return q.repartition(expansion_partitions(q), "symbol", "bucket").dropDuplicates()
 
 
 def number_series(quotes: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
