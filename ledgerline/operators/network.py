@@ -65,7 +65,9 @@ def station_flow_rank(trips: DataFrame, stations: DataFrame, damping: float = 0.
         change = (y.join(prev.withColumnRenamed("y", "y0"), "id")
                   .agg(F.sum(F.abs(F.col("y") - F.col("y0"))).alias("d"),
                        F.sum("y").alias("t")).first())
-        if change.d <= tol * change.t or steps >= max_steps:
+        if change.d <= tol * change.t:
             break
+        if steps >= max_steps:
+            raise RuntimeError(f"station ranks did not converge in {max_steps} steps")
     total = y.agg(F.sum("y")).scalar()
     return y.select(F.col("id").alias("station_id"), (F.col("y") / total).alias("rank"))

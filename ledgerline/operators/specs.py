@@ -9,12 +9,16 @@ checked against a bound first.
 
 from __future__ import annotations
 
+from itertools import islice
+from typing import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.systems import DIVISOR_LENGTHS, System, make_system
 
-MAX_CATALOGUE = 10_000
+# Systems scored together: they become one literal array in the plan.
+BLOCK_SYSTEMS = 1000
 
 
 def _teams() -> tuple[Column, Column]:
@@ -54,15 +58,13 @@ def system_spec_validation(specs: DataFrame) -> DataFrame:
     return validate_specs(specs).select("spec_id", "valid", "reason", "system", "duplicate_of")
 
 
-def catalogue_from_specs(checked: DataFrame, max_systems: int = MAX_CATALOGUE) -> list[System]:
-    """Distinct valid systems of a validated catalogue, by name.
+def catalogue_blocks(checked: DataFrame, block: int = BLOCK_SYSTEMS) -> Iterator[list[System]]:
+    """Distinct valid systems of a validated catalogue in blocks, by name.
 
-    Raises if there are more than ``max_systems``: the systems become one
-    literal array in the scoring plan, so their number must stay bounded.
+    The catalogue may have any size: it is read partition by partition, and
+    only one block of systems is held at a time.
     """
     rows = (checked.where(F.col("valid")).dropDuplicates(["system"])
-            .select("system", "team_a", "team_b").orderBy("system")
-            .limit(max_systems + 1).collect())
-    if len(rows) > max_systems:
-        raise ValueError(f"catalogue has more than {max_systems} distinct systems")
-    return [make_system(list(r.team_a), list(r.team_b)) for r in rows]
+            .select("system", "team_a", "team_b").orderBy("system").toLocalIterator())
+    while part := list(islice(rows, block)):
+        yield [make_system(list(r.team_a), list(r.team_b)) for r in part]

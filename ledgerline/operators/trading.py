@@ -37,7 +37,8 @@ STATS_COLUMNS = ("symbol", "system", "position_price", "last_position", "win_cou
 
 
 def used_lengths(signals: Sequence[System]) -> list[int]:
-    return sorted({n for s in signals for n in s.lengths})
+    """Divisor lengths the signals need; one where all weights cancel out."""
+    return sorted({n for s in signals for n in s.lengths}) or [2]
 
 
 def check_signals(signals: Sequence[System]) -> list[System]:
@@ -207,6 +208,15 @@ def backtest_distinct(distinct: DataFrame, signals: Sequence[System] | None = No
     return stats_from_chunks(resolve_chunks(chunk_partials(change_rows(rows))), signals)
 
 
+def team_input(quotes: DataFrame, team_a: Sequence[int], team_b: Sequence[int]
+               ) -> tuple[DataFrame, list[System]]:
+    """Quotes and signals of one system; no quotes when both teams are empty,
+    since such a system has no signal."""
+    if len(team_a) == 0 and len(team_b) == 0:
+        return quotes.where(F.lit(False)), [one_system()]
+    return quotes, [one_system(team_a, team_b)]
+
+
 def one_system(team_a: Sequence[int] = (2,), team_b: Sequence[int] = (4,)) -> System:
     return make_system(list(team_a), list(team_b))
 
@@ -214,7 +224,7 @@ def one_system(team_a: Sequence[int] = (2,), team_b: Sequence[int] = (4,)) -> Sy
 def backtest_one(quotes: DataFrame, team_a: Sequence[int] = (2,), team_b: Sequence[int] = (4,),
                  **kw) -> DataFrame:
     """Stats of one system on every series (one row per symbol)."""
-    return backtest(quotes, [one_system(team_a, team_b)], **kw)
+    return backtest(*team_input(quotes, team_a, team_b), **kw)
 
 
 def system_signal(quotes: DataFrame, team_a: Sequence[int] = (2,), team_b: Sequence[int] = (4,),
@@ -252,7 +262,7 @@ def signal_points(quotes: DataFrame, signals: Sequence[System] | None = None, **
 def positions(quotes: DataFrame, team_a: Sequence[int] = (2,), team_b: Sequence[int] = (4,),
               **kw) -> DataFrame:
     """Position of one system on every traded row."""
-    rows = with_positions(signal_rows(quotes, [one_system(team_a, team_b)], **kw))
+    rows = with_positions(signal_rows(*team_input(quotes, team_a, team_b), **kw))
     return rows.select("symbol", "increment", "price",
                        from_cents(F.col("signal")).alias("signal"),
                        F.col("position").cast("int").alias("position"))
@@ -261,7 +271,7 @@ def positions(quotes: DataFrame, team_a: Sequence[int] = (2,), team_b: Sequence[
 def position_changes(quotes: DataFrame, team_a: Sequence[int] = (2,),
                      team_b: Sequence[int] = (4,), **kw) -> DataFrame:
     """Rows where one system's position changes."""
-    rows = with_positions(signal_rows(quotes, [one_system(team_a, team_b)], **kw))
+    rows = with_positions(signal_rows(*team_input(quotes, team_a, team_b), **kw))
     ch = rows.where(F.col("position") != F.col("prev_position"))
     return ch.select("symbol", "increment", "price",
                      F.col("prev_position").cast("int").alias("prev_position"),
@@ -291,7 +301,7 @@ def outcome_of(profit: Column) -> Column:
 def trade_ledger(quotes: DataFrame, team_a: Sequence[int] = (2,), team_b: Sequence[int] = (4,),
                  **kw) -> DataFrame:
     """Trade-by-trade ledger of one system."""
-    x = ledger_rows(quotes, [one_system(team_a, team_b)], **kw)
+    x = ledger_rows(*team_input(quotes, team_a, team_b), **kw)
     return x.select("symbol", "increment", "price",
                     F.col("prev_position").cast("int").alias("prev_position"),
                     F.col("position").cast("int").alias("position"),

@@ -18,7 +18,6 @@ from ledgerline.sources.tables import EXPORT_ORDER, TRIP_COLUMNS
 
 DEFAULT_STATION = "Harbor Ferry Terminal (Pier 2)"
 DEFAULT_TRIP_ID = "100123"
-DATE_PATTERN = "M/d/yyyy H:mm"
 
 
 def day_text(date: Column) -> Column:
@@ -34,12 +33,13 @@ def is_overnight(start: Column | None = None, end: Column | None = None) -> Colu
 
 
 def start_time(date: Column | None = None) -> Column:
-    """Local start time parsed from ``M/d/yyyy H:mm``; null if it does not
+    """Local start time, without a time zone, parsed from ``M/d/yyyy H:mm``; null if it does not
     match (one- or two-digit month, day and hour, four-digit year,
     two-digit minute)."""
     date = F.col("start_date") if date is None else date
     shaped = date.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$")
-    return F.when(shaped, F.try_to_timestamp(date, F.lit(DATE_PATTERN)))
+    iso = F.regexp_replace(date, r"^(\d+)/(\d+)/(\d+) (\d+):(\d+)$", "$3-$1-$2 $4:$5:00")
+    return F.when(shaped, iso.try_cast("timestamp_ntz"))
 
 
 def ride_date(date: Column | None = None) -> Column:
@@ -51,7 +51,7 @@ def longest_trip(trips: DataFrame) -> DataFrame:
 
 
 def count_from_station(trips: DataFrame, name: str = DEFAULT_STATION) -> DataFrame:
-    return trips.agg(F.count_if(F.col("start_station") == F.lit(name)).alias("trips"))
+    return trips.where(F.col("start_station") == F.lit(name)).agg(F.count(F.lit(1)).alias("trips"))
 
 
 def trips_from_station(trips: DataFrame, name: str = DEFAULT_STATION) -> DataFrame:

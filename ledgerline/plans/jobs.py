@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.systems import System
 from ledgerline.operators import series, stats, trading
-from ledgerline.operators.specs import catalogue_from_specs, validate_specs
+from ledgerline.operators.specs import BLOCK_SYSTEMS, catalogue_blocks, validate_specs
 from ledgerline.sources import tables, trip_csv
 
 
@@ -62,17 +62,25 @@ def backtest_job(spark: SparkSession, quotes_path: str, output_path: str, reject
 
 
 def backtest_custom_job(spark: SparkSession, quotes_path: str, specs: DataFrame,
-                        output_path: str, quarantine_path: str, **kw) -> DataFrame:
-    """Backtest a user catalogue; invalid specs go to quarantine with their
-    spec_id and reason."""
+                        output_path: str, quarantine_path: str, rejected_path: str,
+                        block: int = BLOCK_SYSTEMS, **kw) -> DataFrame:
+    """Backtest a user catalogue of any size, ``block`` systems at a time.
+
+    Invalid specs go to quarantine with their spec_id and reason, unusable
+    quote rows to ``rejected_path``."""
     checked = validate_specs(specs)
     write_table(checked.where(~F.col("valid")).select("spec_id", "reason"), quarantine_path)
-    systems = catalogue_from_specs(checked)
-    accepted, _ = screen_quotes(read_quotes_fixed(spark, quotes_path))
-    if not systems:
-        empty = spark.createDataFrame([], tables.STATS_SCHEMA)
-        return write_table(empty, output_path)
-    return write_table(trading.backtest_distinct(accepted, systems, **kw), output_path)
+    accepted, rejected = screen_quotes(read_quotes_fixed(spark, quotes_path))
+    write_table(rejected, rejected_path)
+    write_table(spark.createDataFrame([], tables.STATS_SCHEMA), output_path)
+    for systems in catalogue_blocks(checked, block):
+        trading.backtest_distinct(accepted, systems, **kw).write.mode("append").parquet(output_path)
+    return spark.read.schema(tables.STATS_SCHEMA).parquet(output_path)
+
+
+def screened_backtest(quotes: DataFrame) -> DataFrame:
+    """Stats of every signal over the usable rows of ``quotes``."""
+    return trading.backtest_distinct(screen_quotes(quotes)[0])
 
 
 def read_stats_files(spark: SparkSession, path: str) -> DataFrame:

@@ -133,7 +133,7 @@ def backtest_custom_job(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "backtest_custom_job")
     return jobs.backtest_custom_job(spark, tables.table_path(folder, "quotes"),
                                     tables.read_system_specs(spark, folder),
-                                    f"{out}/stats", f"{out}/quarantine")
+                                    f"{out}/stats", f"{out}/quarantine", f"{out}/rejected")
 
 
 # Saved stats
@@ -338,31 +338,35 @@ def system_weight_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_station_day_counts(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "station_day_counts")
-    query = streams.station_day_counts_stream(spark, folder, f"{out}/checkpoint",
-                                              f"{out}/counts", file_glob="trips.parquet")
+    query = streams.station_day_counts_stream(spark, tables.table_path(folder, "trips"), f"{out}/checkpoint",
+                                              f"{out}/counts")
     streams.run_until_caught_up(query)
     return streams.read_station_day_counts(spark, f"{out}/counts")
 
 
 def trip_etl_streaming_job(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "trip_etl_stream")
-    query = streams.trip_etl_stream(spark, folder, f"{out}/checkpoint", f"{out}/trips",
-                                    f"{out}/quarantine", file_glob="trip_lines.parquet")
+    query = streams.trip_etl_stream(spark, tables.table_path(folder, "trip_lines"), f"{out}/checkpoint", f"{out}/trips",
+                                    f"{out}/quarantine")
     streams.run_until_caught_up(query)
     return streams.read_trip_etl_output(spark, f"{out}/trips")
 
 
 def backtest_streaming_job(spark: SparkSession, folder: str) -> DataFrame:
+    if _quotes(spark, folder).isEmpty():
+        return jobs.screened_backtest(_quotes(spark, folder))
     out = work_dir(spark, "backtest_stream")
-    query = streams.symbol_table_stream(spark, folder, f"{out}/checkpoint", f"{out}/state",
-                                        trading.backtest, file_glob="quotes.parquet")
+    query = streams.symbol_table_stream(spark, tables.table_path(folder, "quotes"), f"{out}/checkpoint", f"{out}/state",
+                                        jobs.screened_backtest)
     streams.run_until_caught_up(query)
     return streams.read_symbol_table(spark, f"{out}/state")
 
 
 def live_positions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    if _quotes(spark, folder).isEmpty():
+        return analytics.open_positions(_quotes(spark, folder))
     out = work_dir(spark, "positions_stream")
-    query = streams.symbol_table_stream(spark, folder, f"{out}/checkpoint", f"{out}/state",
-                                        analytics.open_positions, file_glob="quotes.parquet")
+    query = streams.symbol_table_stream(spark, tables.table_path(folder, "quotes"), f"{out}/checkpoint", f"{out}/state",
+                                        analytics.open_positions)
     streams.run_until_caught_up(query)
     return streams.read_symbol_table(spark, f"{out}/state")

@@ -11,8 +11,8 @@ that starts with a double quote runs to its closing quote, a doubled quote
 inside standing for one; an empty unquoted field is null (an empty quoted
 field is the empty string).
 
-Everything is a Spark expression: a regular expression cuts the fields, a
-lambda unquotes them, and a join with the per-file header rows binds them.
+Everything is a Spark expression: the CSV reader's parser cuts the fields and a
+join with the per-file header rows binds them.
 A hot file is no problem: lines are never grouped by file, and the header
 table has one row per file.
 """
@@ -22,38 +22,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.sources.tables import EXPORT_ORDER, TRIP_COLUMNS
+from ledgerline.sources.tables import TRIP_COLUMNS
 
-# One CSV field preceded by its comma: a quoted field (closing quote optional
-# when the line ends inside it) or an unquoted run without commas.
-FIELD_PATTERN = r',("(?:[^"]|"")*"?|[^,]*)'
+# Eleven text fields and the whole line where their number differs.
+FIELDS_SCHEMA = ", ".join([f"c{i} string" for i in range(len(TRIP_COLUMNS))] + ["bad string"])
+# An empty quoted field stays an empty string and an empty unquoted one becomes
+# null, for which the parser wants a text that no export holds.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "emptyValue": "", "nullValue": "\u0001",
+               "columnNameOfCorruptRecord": "bad", "mode": "PERMISSIVE"}
+
+# Export files whose headers are sent to all tasks; more are joined in a shuffle.
+BROADCAST_FILES = 100_000
+SPREAD = 64
 
 INT_COLUMNS = ("start_terminal", "end_terminal", "bike_number")
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
-
-
-def unquote(token: Column) -> Column:
-    """Value of one raw field token (see ``FIELD_PATTERN``)."""
-    n = F.length(token)
-    quotes = n - F.length(F.replace(token, F.lit('"'), F.lit("")))
-    closed = (n >= 2) & (quotes % 2 == 0)
-    body = F.when(closed, F.substring(token, 2, 1 << 30).substr(F.lit(1), n - 2)).otherwise(
-        F.substring(token, 2, 1 << 30))
-    quoted = F.replace(body, F.lit('""'), F.lit('"'))
-    return (F.when(token.startswith('"'), quoted)
-            .when(n == 0, F.lit(None).cast("string"))
-            .otherwise(token))
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def split_fields(line: Column) -> Column:
-    """Array of field values of a CSV line (already without its CR)."""
-    tokens = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
-    return F.transform(tokens, unquote)
+    """The eleven field values of a CSV line (already without its CR), or null
+    when it has more or fewer."""
+    row = F.from_csv(line, F.lit(FIELDS_SCHEMA), CSV_OPTIONS)
+    values = F.array(*[row.getField(f"c{i}") for i in range(len(TRIP_COLUMNS))])
+    return F.when(row.getField("bad").isNull(), values)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -67,9 +63,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "file_name", F.col("text").alias("header_text"),
         split_fields(F.col("text")).alias("header"))
     data = x.where((F.col("line_no") > 1) & (F.trim(F.col("text")) != ""))
-    data = data.join(headers, "file_name").where(F.col("text") != F.col("header_text"))
-    return data.select("file_name", "line_no", "line",
-                       split_fields(F.col("text")).alias("fields"), "header")
+    if headers.limit(BROADCAST_FILES + 1).count() <= BROADCAST_FILES:
+        data = data.join(F.broadcast(headers), "file_name")
+    else:
+        # One file may hold a large share of all lines, so each is spread.
+        copies = headers.withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+        data = data.withColumn("spread", F.pmod(F.col("line_no"), F.lit(SPREAD)).cast("int"))
+        data = data.join(copies, ["file_name", "spread"])
+    return data.where(F.col("text") != F.col("header_text")).select(
+        "file_name", "line_no", "line", split_fields(F.col("text")).alias("fields"), "header")
 
 
 def field(name: str) -> Column:
@@ -79,7 +81,7 @@ def field(name: str) -> Column:
 
 def has_eleven(fields: Column | None = None) -> Column:
     fields = F.col("fields") if fields is None else fields
-    return F.size(fields) == len(TRIP_COLUMNS)
+    return fields.isNotNull()
 
 
 def trip_csv_scan(lines: DataFrame) -> DataFrame:
@@ -142,7 +144,3 @@ def export_rows(typed: DataFrame, factor: int = 2) -> DataFrame:
     reason = F.when(F.col("reason").isNotNull(), F.col("reason")).when(
         scaled.isNull(), F.lit("duration_overflow"))
     return typed.withColumn("duration", scaled).withColumn("reason", reason)
-
-
-def export_columns() -> list[str]:
-    return list(EXPORT_ORDER)

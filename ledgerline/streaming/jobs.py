@@ -34,7 +34,15 @@ from ledgerline.sources import tables, trip_csv
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType,
                 file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files landing in ``folder`` (matching ``file_glob``) as a stream."""
+    """Parquet files landing in ``folder`` (matching ``file_glob``) as a stream.
+
+    ``folder`` may also be a table kept as one file; a stream reads only
+    folders, so that file's folder is watched for its name.
+    """
+    parent, _, name = folder.rstrip("/").rpartition("/")
+    files = spark.read.schema(schema).option("pathGlobFilter", file_glob).parquet(folder).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}"):
+        folder, file_glob = parent, name
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
