@@ -14,6 +14,7 @@ Ids are those of the model's own library for the whole text.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from itertools import chain
 from typing import Iterable, Iterator
 
@@ -29,7 +30,7 @@ _WORD = re.compile(rf"{MARK}*[^\W\d_]+(?=[.,\n{MARK}]|\Z)|\n|{MARK}*[^{MARK}\n]+
 _PLAIN_WORD = re.compile(rf"\n|{MARK}*[^{MARK}\n]+|{MARK}+")
 _CROSSING = re.compile(r"[^\W\d_][.,]")
 _TEXT_AT_A_TIME = 3_000_000  # characters whose words are held at once
-_WORDS_KEPT = 700_000  # distinct words whose ids a task remembers
+_WORDS_KEPT = 1_200_000  # distinct words whose ids a worker remembers
 
 
 class PieceModel:
@@ -115,6 +116,12 @@ class PieceModel:
         return text[1:] if text.startswith(" ") else text
 
 
+@lru_cache(maxsize=1)
+def worker_model(model: bytes) -> PieceModel:
+    """The model of this Python worker, kept with its words from task to task."""
+    return PieceModel(model)
+
+
 def _model_bytes(docs: DataFrame, path: str):
     """The model file, read once and sent to all tasks; it is under 1 MB."""
     with open(path, "rb") as f:
@@ -139,7 +146,7 @@ def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text: str =
     model_bytes = _model_bytes(docs, model_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(model_bytes.value)
+        model = worker_model(model_bytes.value)
         for batch in batches:
             at = 0
             for part in _portions([t or "" for t in batch.column(1).to_pylist()]):
@@ -157,7 +164,7 @@ def decode(rows: DataFrame, model_path: str, id_col: str = "doc_id", ids: str =
     model_bytes = _model_bytes(rows, model_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(model_bytes.value)
+        model = worker_model(model_bytes.value)
         for batch in batches:
             lists = batch.column(1)
             step = 500

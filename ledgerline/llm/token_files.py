@@ -10,7 +10,7 @@ one row a document with its blocks, and the code lengths in a table beside.
 from __future__ import annotations
 
 import re
-import zlib
+from functools import lru_cache
 from itertools import chain
 from typing import Iterator
 
@@ -26,7 +26,7 @@ BLOCK_IDS = 1024
 MAX_BITS = 18
 END_ID = 0
 _TEXT_AT_A_TIME = 3_000_000  # characters whose words are held at once
-_WORDS_KEPT = 700_000  # distinct words whose ids a task remembers
+_WORDS_KEPT = 1_200_000  # distinct words whose ids a worker remembers
 
 # White space as the tokenizer's split pattern knows it.
 _SPACE = "\t-\r \x85\xa0  -     　"
@@ -61,7 +61,8 @@ class WordEncoder:
 
     def _letters(self, word: str) -> tuple[int, ...]:
         """Ids of one run of letters with at most one space before it."""
-        spelled = word.encode().decode("latin-1").translate(_LETTERS)
+        spelled = (word.replace(" ", "Ġ") if word.isascii()
+                   else word.encode().decode("latin-1").translate(_LETTERS))
         return tuple([t.id for t in self.model.tokenize(spelled)])
 
     def learn(self, words: set[str]) -> None:
@@ -87,6 +88,12 @@ class WordEncoder:
             yield np.fromiter(chain(chain.from_iterable(map(find, words)), (END_ID,)), dtype="<u4")
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer: str) -> WordEncoder:
+    """The encoder of this Python worker, kept with its words from task to task."""
+    return WordEncoder(tokenizer)
+
+
 def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` (16- or 32-bit little-endian) of every text.
 
@@ -98,7 +105,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     shared = docs.sparkSession.sparkContext.broadcast(source)  # a vocabulary file of a few MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
+        encoder = worker_encoder(shared.value)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             at = 0
@@ -124,11 +131,10 @@ def id_counts(encoded: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for value in batch.column(0):
-                part = np.bincount(np.frombuffer(value.as_buffer(), dtype=f"<u{width}"))
-                if len(part) > len(total):
-                    total = np.concatenate([total, np.zeros(len(part) - len(total), np.int64)])
-                total[:len(part)] += part
+            ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype=f"<u{width}")
+            part = np.bincount(ids, minlength=len(total))
+            part[:len(total)] += total
+            total = part
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int64)), pa.array(total[seen])], ["token", "n"])
 
@@ -258,8 +264,8 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
         token, length = book.table()
         token = token.astype(np.uint32)
         for whole in batches:
-            for cut in range(0, whole.num_rows, 1000):
-                batch = whole.slice(cut, 1000)
+            for cut in range(0, whole.num_rows, 4000):
+                batch = whole.slice(cut, 4000)
                 n = batch.column(1).to_numpy()
                 data = [v.as_buffer() for v in batch.column(2)]
                 words = np.frombuffer(b"".join(data), dtype=">u4").astype(np.uint64)
