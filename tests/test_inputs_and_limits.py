@@ -76,3 +76,16 @@ def test_times_do_not_depend_on_the_session_zone(spark):
             assert [r[0] for r in rows.select(F.hour(trips.start_time())).collect()] == [2, None, None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_rejected_rows_are_named(spark, tmp_path):
+    quotes = [("AA", 1, 10.0, 0), ("AA", 1, 10.0, 0), ("AA", 2, 11.0, 0), ("AA", 2, 12.0, 0), (None, 3, 1.0, 0)]
+    spark.createDataFrame(quotes, tables.QUOTES_SCHEMA).write.parquet(f"{tmp_path}/quotes.parquet")
+    got = queries.quote_rejects(spark, str(tmp_path)).select("symbol", "increment", "price", "reason")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        [("AA", 2, 11.0, "conflicting_repeat"), ("AA", 2, 12.0, "conflicting_repeat"), (None, 3, 1.0, "null_key")], key=str)
+    # Made-up export lines: one good, one short, one with a bad duration.
+    lines = [("f", 1, HEADER), ("f", 2, "1,60,d,s,5,e,f,6,7,Sub,z"), ("f", 3, "1,2"), ("f", 4, "1,n/a,d,s,5,e,f,6,7,Sub,z")]
+    spark.createDataFrame(lines, tables.TRIP_LINES_SCHEMA).write.parquet(f"{tmp_path}/trip_lines.parquet")
+    got = queries.trip_export_rejects(spark, str(tmp_path)).select("line_no", "reason")
+    assert sorted(map(tuple, got.collect())) == [(3, "field_count"), (4, "bad_duration")]
