@@ -25,8 +25,8 @@ from ledgerline.llm.shared import stored
 BLOCK_IDS = 1024
 MAX_BITS = 18
 END_ID = 0
-_TEXT_AT_A_TIME = 3_000_000  # characters whose words are held at once
-_WORDS_KEPT = 1_200_000  # distinct words whose ids a worker remembers
+_TEXT_AT_A_TIME = 2_000_000  # characters whose words are held at once
+_WORDS_KEPT = 600_000  # distinct words whose ids a worker remembers, about 120 MB
 
 # White space as the tokenizer's split pattern knows it.
 _SPACE = "\t-\r \x85\xa0  -     　"
@@ -50,6 +50,11 @@ def _byte_letters() -> dict[int, str]:
 _LETTERS = _byte_letters()
 
 
+def id_width(vocabulary: int) -> int:
+    """Bytes that hold any id of a vocabulary of this size."""
+    return 4 if vocabulary > 1 << 16 else 2
+
+
 class WordEncoder:
     """Encodes whole texts, asking the tokenizer once for each distinct word."""
 
@@ -57,13 +62,16 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
-        self.words: dict[str, tuple[int, ...]] = {}
+        size = self.tokenizer.get_vocab_size()
+        self.width = id_width(size)
+        self.packed = [i.to_bytes(self.width, "little") for i in range(size)]
+        self.words: dict[str, bytes] = {}
 
-    def _letters(self, word: str) -> tuple[int, ...]:
+    def _letters(self, word: str) -> bytes:
         """Ids of one run of letters with at most one space before it."""
         spelled = (word.replace(" ", "Ġ") if word.isascii()
                    else word.encode().decode("latin-1").translate(_LETTERS))
-        return tuple([t.id for t in self.model.tokenize(spelled)])
+        return b"".join([self.packed[t.id] for t in self.model.tokenize(spelled)])
 
     def learn(self, words: set[str]) -> None:
         other = []
@@ -74,9 +82,10 @@ class WordEncoder:
             else:
                 other.append(w)
         found = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
-        self.words.update(zip(other, (tuple(e.ids) for e in found)))
+        self.words.update(zip(other, (b"".join([self.packed[i] for i in e.ids]) for e in found)))
 
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text and the end id, ``width`` bytes each."""
         split = [_WORD.findall(t) for t in texts]
         new = set(chain.from_iterable(split)).difference(self.words)
         if len(self.words) + len(new) > _WORDS_KEPT:
@@ -84,8 +93,8 @@ class WordEncoder:
             new = set(chain.from_iterable(split))
         self.learn(new)
         find = self.words.__getitem__
-        for words in split:
-            yield np.fromiter(chain(chain.from_iterable(map(find, words)), (END_ID,)), dtype="<u4")
+        end = self.packed[END_ID]
+        return [b"".join(map(find, words)) + end for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -101,7 +110,6 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         source = f.read()
-    wide = Tokenizer.from_str(source).get_vocab_size() > 1 << 16
     shared = docs.sparkSession.sparkContext.broadcast(source)  # a vocabulary file of a few MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,10 +122,10 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
                 while end < len(texts) and size <= _TEXT_AT_A_TIME:
                     size += len(texts[end])
                     end += 1
-                ids = list(encoder.encode(texts[at:end]))
+                ids = encoder.encode(texts[at:end])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, end - at), pa.array([len(x) for x in ids], pa.int64()),
-                     pa.array([x.astype("<u4" if wide else "<u2").tobytes() for x in ids], pa.binary())],
+                    [batch.column(0).slice(at, end - at), pa.array([len(x) // encoder.width for x in ids], pa.int64()),
+                     pa.array(ids, pa.binary())],
                     ["id", "n_tokens", "ids"])
                 at = end
 
@@ -232,7 +240,7 @@ def write_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:
     encoded = stored(encode_texts(docs, tokenizer_path), "token-ids")
     spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as f:
-        width = 4 if Tokenizer.from_str(f.read()).get_vocab_size() > 1 << 16 else 2
+        width = id_width(Tokenizer.from_str(f.read()).get_vocab_size())
     # One row for each vocabulary entry at most.
     counts = id_counts(encoded, width).orderBy("token").toPandas()
     tokens = counts["token"].to_numpy(np.int64)
