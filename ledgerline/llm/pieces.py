@@ -18,6 +18,7 @@ from functools import lru_cache
 from itertools import chain
 from typing import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -29,8 +30,10 @@ MARK = "▁"  # stands for a space; it begins every word
 _WORD = re.compile(rf"{MARK}*[^\W\d_]+(?=[.,\n{MARK}]|\Z)|\n|{MARK}*[^{MARK}\n]+|{MARK}+")
 _PLAIN_WORD = re.compile(rf"\n|{MARK}*[^{MARK}\n]+|{MARK}+")
 _CROSSING = re.compile(r"[^\W\d_][.,]")
-_TEXT_AT_A_TIME = 3_000_000  # characters whose words are held at once
-_WORDS_KEPT = 1_200_000  # distinct words whose ids a worker remembers
+_TEXT_AT_A_TIME = 2_000_000  # characters whose words are held at once
+# Distinct words whose ids a worker remembers, and pairs of pieces: about 200 MB.
+_WORDS_KEPT = 600_000
+_PAIRS_KEPT = 500_000
 
 
 class PieceModel:
@@ -39,7 +42,8 @@ class PieceModel:
     def __init__(self, model: bytes):
         self.lib = lib = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = lib.get_piece_size()
-        pieces = [lib.id_to_piece(i) for i in range(size)]
+        self.pieces = pieces = [lib.id_to_piece(i) for i in range(size)]
+        self.packed = [i.to_bytes(4, "little") for i in range(size)]
         self.byte_ids = [0] * 256
         self.as_bytes: list[bytes] = []
         self.ids: dict[str, int] = {}
@@ -52,19 +56,29 @@ class PieceModel:
             else:
                 self.ids[piece] = i
                 self.as_bytes.append(piece.encode())
-        self.longest = max(map(len, self.ids), default=1)
+        self.spelling = pa.array(self.as_bytes, type=pa.binary())
+        # Lengths of the pieces that end in the same three characters.
+        tails: dict[str, set[int]] = {}
+        for piece in self.ids:
+            if len(piece) > 2:
+                tails.setdefault(piece[-3:], set()).add(len(piece))
+        self.sizes = {tail: (*sorted(sizes, reverse=True), 2, 1) for tail, sizes in tails.items()}
         self.split = (_PLAIN_WORD if any(map(_CROSSING.search, self.ids)) else _WORD).findall
-        self.follows: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        # Keyed by last * vocabulary size + id.  ``last`` is the id of a piece,
+        # -1 before the first, or beyond all ids for a character without one.
+        self.follows: dict[int, bool] = {}
+        self.words: dict[str, bytes] = {}
 
-    def may_follow(self, last: str, piece: str) -> bool:
+    def may_follow(self, last: int, piece: int) -> bool:
         """Whether the model's merges leave the two neighbours as they are."""
-        if len(self.follows) > 2_000_000:
+        if len(self.follows) > _PAIRS_KEPT:
             self.follows.clear()
+        size = len(self.pieces)
+        before = "" if last < 0 else self.pieces[last] if last < size else chr(last - size)
         # No piece holds a line feed, so nothing merges with what precedes.
-        alone = self.lib.encode("\n" + last + piece)[2:]
-        fits = alone[-1:] == [self.ids[piece]] and alone[:-1] == self.spelled(last)
-        self.follows[last, piece] = fits
+        alone = self.lib.encode("\n" + before + self.pieces[piece])[2:]
+        fits = alone[-1:] == [piece] and alone[:-1] == self.spelled(before)
+        self.follows[last * size + piece] = fits
         return fits
 
     def spelled(self, piece: str) -> list[int]:
@@ -75,9 +89,10 @@ class PieceModel:
 
     def learn(self, words: Iterable[str]) -> None:
         """Segment distinct words in sorted order, sharing their prefixes."""
-        ids, follows, longest = self.ids, self.follows, self.longest
-        last = [""]
-        path: list[tuple[int, ...]] = [()]
+        find, follows, sizes, packed = self.ids.get, self.follows, self.sizes, self.packed
+        n_pieces = len(self.pieces)
+        last = [-1]
+        path = [b""]
         before = ""
         for word in sorted(words):
             shared, most = 0, min(len(word), len(before))
@@ -85,22 +100,24 @@ class PieceModel:
                 shared += 1
             del last[shared + 1:], path[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
-                    piece = word[start:end]
-                    if piece in ids:
-                        fits = follows.get((last[start], piece))
+                for size in sizes.get(word[end - 3:end], (2, 1)) if end > 2 else (2, 1)[2 - end:]:
+                    start = end - size
+                    piece = find(word[start:end]) if start >= 0 else None
+                    if piece is not None:
+                        fits = follows.get(last[start] * n_pieces + piece)
                         if fits or fits is None and self.may_follow(last[start], piece):
-                            path.append(path[start] + (ids[piece],))
+                            path.append(path[start] + packed[piece])
                             break
                 else:
                     # A character outside the vocabulary is spelled in bytes.
-                    piece = word[end - 1]
-                    path.append(path[end - 1] + tuple(self.spelled(piece)))
+                    path.append(path[end - 1] + b"".join([packed[i] for i in self.spelled(word[end - 1])]))
+                    piece = n_pieces + ord(word[end - 1])
                 last.append(piece)
             before = word
             self.words[word] = path[len(word)]
 
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """Ids of each text."""
         split = [self.split(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         new = set(chain.from_iterable(split)).difference(self.words)
         if len(self.words) + len(new) > _WORDS_KEPT:
@@ -108,12 +125,22 @@ class PieceModel:
             new = set(chain.from_iterable(split))
         self.learn(new)
         find = self.words.__getitem__
-        return (list(chain.from_iterable(map(find, words))) for words in split)
-
-    def decode(self, ids: Iterable[int]) -> str:
-        """Text of ids: marks become spaces and the first one goes."""
-        text = b"".join(map(self.as_bytes.__getitem__, ids)).decode("utf-8", "replace").replace(MARK, " ")
-        return text[1:] if text.startswith(" ") else text
+        ids = [b"".join(map(find, words)) for words in split]
+        ends = np.cumsum([0] + [len(x) // 4 for x in ids])
+        values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+
+    def decode(self, lists: pa.ListArray) -> list[str]:
+        """Text of each list of ids: marks become spaces and the first one goes."""
+        spelled = self.spelling.take(lists.flatten())
+        if not len(spelled):
+            return [""] * len(lists)
+        _, offsets, data = spelled.buffers()
+        sizes = lists.value_lengths().fill_null(0).to_numpy()
+        cuts = np.frombuffer(offsets, dtype=np.int32)[np.concatenate([[0], np.cumsum(sizes)])].tolist()
+        spelled_bytes = data.to_pybytes()
+        texts = (spelled_bytes[a:b].decode("utf-8", "replace").replace(MARK, " ") for a, b in zip(cuts, cuts[1:]))
+        return [t.removeprefix(" ") for t in texts]
 
 
 @lru_cache(maxsize=1)
@@ -150,8 +177,7 @@ def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text: str =
         for batch in batches:
             at = 0
             for part in _portions([t or "" for t in batch.column(1).to_pylist()]):
-                ids = pa.array(model.encode(part), type=pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(part)), ids], ["id", "ids"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(part)), model.encode(part)], ["id", "ids"])
                 at += len(part)
 
     kind = docs.schema[id_col].dataType.simpleString()
@@ -170,7 +196,7 @@ def decode(rows: DataFrame, model_path: str, id_col: str = "doc_id", ids: str =
             step = 500
             for at in range(0, batch.num_rows, step):
                 part = lists.slice(at, step)
-                texts = pa.array([model.decode(x or ()) for x in part.to_pylist()], type=pa.string())
+                texts = pa.array(model.decode(part), type=pa.string())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, step), part, texts],
                                                  ["id", "ids", "text"])
 
