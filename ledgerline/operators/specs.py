@@ -58,6 +58,11 @@ def system_spec_validation(specs: DataFrame) -> DataFrame:
     return validate_specs(specs).select("spec_id", "valid", "reason", "system", "duplicate_of")
 
 
+def rejected_specs(specs: DataFrame) -> DataFrame:
+    """Specs that a backtest of the catalogue sets aside, each with its reason."""
+    return validate_specs(specs).where(~F.col("valid")).select("spec_id", "reason")
+
+
 def catalogue_blocks(checked: DataFrame, block: int = BLOCK_SYSTEMS) -> Iterator[list[System]]:
     """Distinct valid systems of a validated catalogue in blocks, by name.
 

@@ -11,7 +11,7 @@ shuffle join beyond the threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.sources.tables import EXPORT_ORDER, TRIP_COLUMNS
@@ -259,3 +259,59 @@ def trip_validation(trips: DataFrame, stations: DataFrame) -> DataFrame:
         row = src.select(F.lit(check).alias("check"), F.col(check).cast("long").alias("violations"))
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def dock_need_by_day(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Docks that each station needed on each day, against its dock count.
+
+    A trip takes a bike at its start minute and brings one at its end minute;
+    the balance starts each day at 0 and docks_needed is its range.  Identical
+    trips count once, and an event without a readable time or a known
+    terminal is left out.  Events are summed per minute first, so a station's
+    day is a window of at most 1,440 rows."""
+    events = F.array(
+        F.struct(F.col("start_terminal").alias("terminal"), start_time().alias("minute"), F.lit(1).alias("left")),
+        F.struct(F.col("end_terminal").alias("terminal"), start_time(F.col("end_date")).alias("minute"),
+                 F.lit(0).alias("left")))
+    minutes = (trips.select(*TRIP_COLUMNS).distinct().select(F.explode(events).alias("e")).select("e.*")
+               .where(F.col("terminal").isNotNull() & F.col("minute").isNotNull())
+               .groupBy(F.col("terminal").cast("long").alias("station_id"), "minute")
+               .agg(F.sum("left").alias("departures"), F.sum(1 - F.col("left")).alias("arrivals"))
+               .withColumn("day", F.to_date("minute")))
+    so_far = Window.partitionBy("station_id", "day").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    days = (minutes.withColumn("balance", F.sum(F.col("arrivals") - F.col("departures")).over(so_far))
+            .groupBy("station_id", "day")
+            .agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"),
+                 F.least(F.min("balance"), F.lit(0)).cast("long").alias("lowest"),
+                 F.greatest(F.max("balance"), F.lit(0)).cast("long").alias("highest")))
+    needed = F.col("highest") - F.col("lowest")
+    return days.join(stations.select("station_id", "dockcount"), "station_id").select(
+        "station_id", "day", "departures", "arrivals", "lowest", "highest", needed.alias("docks_needed"),
+        (needed > F.col("dockcount")).alias("over_capacity"))
+
+
+def bike_relocations(trips: DataFrame) -> DataFrame:
+    """Bikes moved between rides: a bike's next trip starts at another
+    terminal than its last one ended.
+
+    One row per pair of terminals with the moves and the distinct bikes moved.
+    Identical trips count once; trips without a bike or a readable start are
+    left out, and none is counted where either terminal is null.  Rides are
+    ordered within a bike's day; a table with one row per bike and day links
+    the days, so a bike with very many trips is spread over tasks."""
+    rides = (trips.select(*TRIP_COLUMNS).distinct().withColumn("time", start_time())
+             .where(F.col("bike_number").isNotNull() & F.col("time").isNotNull())
+             .select("bike_number", F.to_date("time").alias("day"), "start_terminal", "end_terminal",
+                     F.struct("time", "trip_id", "start_terminal", "end_terminal").alias("place")))
+    within = Window.partitionBy("bike_number", "day").orderBy("place")
+    same_day = rides.select("bike_number", F.lag("end_terminal").over(within).alias("from_terminal"),
+                            F.col("start_terminal").alias("to_terminal"))
+    days = rides.groupBy("bike_number", "day").agg(F.min_by("start_terminal", "place").alias("to_terminal"),
+                                                   F.max_by("end_terminal", "place").alias("last_end"))
+    next_day = days.select(
+        "bike_number", F.lag("last_end").over(Window.partitionBy("bike_number").orderBy("day")).alias("from_terminal"),
+        "to_terminal")
+    return (same_day.unionByName(next_day).where("from_terminal <> to_terminal")
+            .groupBy("from_terminal", "to_terminal", "bike_number").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("from_terminal", "to_terminal")
+            .agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("bikes")))

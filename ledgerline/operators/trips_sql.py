@@ -118,3 +118,25 @@ SELECT * FROM (VALUES
                               OR subscriber_type NOT IN ('Subscriber', 'Customer')))
 ) AS v("check", violations)
 """
+
+_END = _START.replace("start_date", "end_date")
+
+DOCK_NEED_BY_DAY_SQL = f"""
+WITH t AS (SELECT DISTINCT * FROM trips),
+e AS (SELECT start_terminal AS s, {_START} AS m, 1 AS d, 0 AS a FROM t
+      UNION ALL SELECT end_terminal, {_END}, 0, 1 FROM t),
+g AS (SELECT s, m, sum(d) AS d, sum(a) AS a FROM e WHERE s IS NOT NULL AND m IS NOT NULL GROUP BY s, m),
+b AS (SELECT *, CAST(m AS DATE) AS day, sum(a - d) OVER (PARTITION BY s, CAST(m AS DATE) ORDER BY m) AS bal FROM g),
+r AS (SELECT s, day, sum(d) AS d, sum(a) AS a, least(min(bal), 0) AS lo, greatest(max(bal), 0) AS hi
+      FROM b GROUP BY s, day)
+SELECT station_id, day, CAST(d AS BIGINT) AS departures, CAST(a AS BIGINT) AS arrivals, CAST(lo AS BIGINT) AS lowest,
+       CAST(hi AS BIGINT) AS highest, CAST(hi - lo AS BIGINT) AS docks_needed, hi - lo > dockcount AS over_capacity
+FROM r JOIN stations ON s = station_id"""
+
+BIKE_RELOCATIONS_SQL = f"""
+WITH t AS (SELECT DISTINCT * FROM trips),
+o AS (SELECT bike_number, start_terminal AS to_terminal,
+             lag(end_terminal) OVER (PARTITION BY bike_number ORDER BY {_START}, trip_id) AS from_terminal
+      FROM t WHERE bike_number IS NOT NULL AND {_START} IS NOT NULL)
+SELECT from_terminal, to_terminal, count(*) AS moves, count(DISTINCT bike_number) AS bikes
+FROM o WHERE from_terminal <> to_terminal GROUP BY ALL"""

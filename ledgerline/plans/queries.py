@@ -123,6 +123,10 @@ def system_spec_validation(spark: SparkSession, folder: str) -> DataFrame:
     return specs.system_spec_validation(tables.read_system_specs(spark, folder))
 
 
+def backtest_custom_job_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return specs.rejected_specs(tables.read_system_specs(spark, folder))
+
+
 def backtest_job(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "backtest_job")
     return jobs.backtest_job(spark, tables.table_path(folder, "quotes"), f"{out}/stats",
@@ -280,6 +284,14 @@ def station_name_audit(spark: SparkSession, folder: str) -> DataFrame:
     return trips.station_name_audit(_trips(spark, folder), _stations(spark, folder))
 
 
+def dock_need_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.dock_need_by_day(_trips(spark, folder), _stations(spark, folder))
+
+
+def bike_relocations(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.bike_relocations(_trips(spark, folder))
+
+
 def trip_question_job(spark: SparkSession, folder: str) -> DataFrame:
     return trips.trip_question_job(_trips(spark, folder))
 

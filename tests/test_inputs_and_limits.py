@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import trading, trips
+from ledgerline.operators.specs import rejected_specs
 from ledgerline.plans import jobs, queries
 from ledgerline.sources import tables, trip_csv
 
@@ -55,6 +56,12 @@ def test_catalogue_in_blocks(spark, quotes, tmp_path):
     assert sorted(r.system for r in out.collect()) == ["2_6_vs_8_", "2_vs_4_", "4_"]
 
 
+def test_rejected_specs(spark):
+    specs = spark.createDataFrame([(1, [2], [4]), (2, [], None), (3, [2, None], [3]), (4, [3], [])],
+                                  tables.SYSTEM_SPECS_SCHEMA)
+    assert sorted(map(tuple, rejected_specs(specs).collect())) == [(2, "empty"), (3, "null_length"), (4, "bad_length")]
+
+
 def test_streams_read_folders_and_empty_tables(spark, quotes, tmp_path):
     full, empty = f"{tmp_path}/full", f"{tmp_path}/empty"
     quotes.repartition(3).write.parquet(f"{full}/quotes.parquet")

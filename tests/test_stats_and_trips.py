@@ -83,6 +83,7 @@ TRIP_CASES = [
     (trips.station_pair_flows, tsql.STATION_PAIR_FLOWS_SQL),
     (trips.overnight_by_station, tsql.OVERNIGHT_BY_STATION_SQL),
     (trips.bike_usage, tsql.BIKE_USAGE_SQL),
+    (trips.bike_relocations, tsql.BIKE_RELOCATIONS_SQL),
     (trips.trip_question_job, tsql.TRIP_QUESTION_JOB_SQL),
 ]
 
@@ -91,6 +92,7 @@ JOINED_CASES = [
     (trips.duration_by_station, tsql.DURATION_BY_STATION_SQL),
     (trips.station_usage, tsql.STATION_USAGE_SQL),
     (trips.station_name_audit, tsql.STATION_NAME_AUDIT_SQL),
+    (trips.dock_need_by_day, tsql.DOCK_NEED_BY_DAY_SQL),
     (trips.trip_validation, tsql.TRIP_VALIDATION_SQL),
 ]
 
