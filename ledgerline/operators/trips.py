@@ -251,14 +251,10 @@ def trip_validation(trips: DataFrame, stations: DataFrame) -> DataFrame:
     ends = ends.join(ids, ends.end_terminal == ids.sid, "left").agg(
         F.coalesce(F.sum(F.when(F.col("sid").isNull(), F.col("n"))), F.lit(0))
         .alias("unknown_end_terminal"))
-    parts = {"repeated_row": repeats, "unknown_start_terminal": starts,
-             "name_mismatch": starts, "unknown_end_terminal": ends}
-    out = None
-    for check in TRIP_CHECKS:
-        src = parts.get(check, per_row)
-        row = src.select(F.lit(check).alias("check"), F.col(check).cast("long").alias("violations"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    row = per_row.select("*", repeats.scalar().alias("repeated_row"), ends.scalar().alias("unknown_end_terminal"),
+                         starts.select(F.struct("*")).scalar().alias("starts")).select("*", "starts.*")
+    checks = [F.struct(F.lit(c).alias("check"), F.col(c).cast("long").alias("violations")) for c in TRIP_CHECKS]
+    return row.select(F.explode(F.array(*checks)).alias("c")).select("c.*")
 
 
 def dock_need_by_day(trips: DataFrame, stations: DataFrame) -> DataFrame:
