@@ -10,12 +10,14 @@ Profits stay in exact integer cents until the output.
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.systems import System, default_signals
+from ledgerline.functions.systems import System, default_signals, divisor_column
 from ledgerline.operators import series, trading
 from ledgerline.operators.series import from_cents
 
@@ -163,38 +165,93 @@ def walk_forward_selection(quotes: DataFrame, block: int = 250,
     block k >= 2 trade the signal that earned most in block k-1 (ties to
     the smallest name) and report its profit in block k.
 
-    Block profits are summed per chunk before the cross-chunk fix-up.  The
-    previous block's winner is found by an aggregation and attached with an
-    equi-join on (symbol, block + 1), never a window over a whole series."""
+    Trades are summed once, per chunk, block and signal.  Each block then
+    holds the profits of all signals in one array, and its winner moves to the
+    next block in an aggregation, never a window over a whole series."""
     if block < 1:
         raise ValueError("block must be at least 1")
-    sigs = trading.check_signals(_signals(signals))
+    # In name order, so the first of equal profits has the smallest name.
+    sigs = sorted(trading.check_signals(_signals(signals)), key=lambda s: s.name)
     numbered = series.number_series(quotes, bucket_bits)
     rows = trading.signal_rows(None, sigs, warmup, chunk_rows=chunk_rows, numbered=numbered)
-    changes = trading.change_rows(rows)
     block_of = (F.expr(f"(t - 1) div {int(block)}") + 1).cast("int")
-    known = (changes.where(F.col("profit").isNotNull())
-             .groupBy("symbol", "sid", block_of.alias("block"))
-             .agg(F.sum("profit").alias("p")))
-    resolved = trading.resolve_chunks(trading.chunk_partials(changes))
-    pending = resolved.where(F.col("pending_profit").isNotNull()).select(
-        "symbol", "sid",
-        (F.expr(f"(pending_t - 1) div {int(block)}") + 1).cast("int").alias("block"),
-        F.col("pending_profit").alias("p"))
-    profits = known.unionByName(pending).groupBy("symbol", "sid", "block").agg(
-        F.sum("p").alias("p"))
+    changes = trading.change_rows(rows).withColumn("block", block_of)
+    partials = trading.resolve_chunks(trading.chunk_partials(changes, "block"), "block")
+    earned = (partials.groupBy("symbol", "block", "sid")
+              .agg(F.sum(F.col("total") + F.coalesce("pending_profit", F.lit(0))).alias("p"))
+              .groupBy("symbol", "block")
+              .agg(F.map_from_entries(F.collect_list(F.struct("sid", "p"))).alias("earned")))
     blocks = (numbered.where(F.col("traded")).groupBy("symbol", block_of.alias("block"))
               .agg(F.min("increment").alias("first_increment")))
-    grid = trading.explode_signals(blocks, sigs)
-    grid = grid.join(profits, ["symbol", "block", "sid"], "left").withColumn(
-        "p", F.coalesce(F.col("p"), F.lit(0).cast("long")))
-    order = F.struct((-F.col("p")).alias("p"), trading.signal_name(sigs).alias("s"))
-    winners = grid.groupBy("symbol", "block").agg(F.min_by("sid", order).alias("sid"))
-    winners = winners.select("symbol", (F.col("block") + 1).alias("block"), "sid")
-    out = winners.join(grid, ["symbol", "block", "sid"])
-    return out.select("symbol", "block", "first_increment",
-                      trading.signal_name(sigs).alias("system"),
-                      from_cents(F.col("p")).alias("block_profit"))
+    profits = F.transform(F.sequence(F.lit(0), F.lit(len(sigs) - 1)),
+                          lambda sid: F.coalesce(F.try_element_at("earned", sid), F.lit(0).cast("long")))
+    x = blocks.join(earned, ["symbol", "block"], "left").withColumn("p", profits)
+    x = x.withColumn("best", F.array_position("p", F.array_max("p")).cast("int") - 1)
+    x = x.select("symbol", F.inline(F.expr(
+        "array(named_struct('block', block, 'first_increment', first_increment, 'p', p, 'sid', int(null)),"
+        " named_struct('block', block + 1, 'first_increment', null, 'p', null, 'sid', best))")))
+    out = x.groupBy("symbol", "block").agg(
+        F.max("first_increment").alias("first_increment"), F.max("p").alias("p"), F.max("sid").alias("sid"))
+    return out.where(F.col("p").isNotNull() & F.col("sid").isNotNull()).select(
+        "symbol", "block", "first_increment", trading.signal_name(sigs).alias("system"),
+        from_cents(F.get("p", F.col("sid"))).alias("block_profit"))
+
+
+def buy_and_hold_check(quotes: DataFrame, signals: Sequence[System] | None = None, **kw) -> DataFrame:
+    """Per signal: on how many instruments it earns more than holding one unit
+    from the first to the last traded row, with both profits summed.
+
+    Realised and unrealised profit together are the position held on each
+    traded row times the price change to the next one, so no trade is matched
+    with its entry."""
+    sigs = trading.check_signals(_signals(signals))
+    change = F.coalesce(F.col("next_cents") - F.col("cents"), F.lit(0))
+    per_symbol = (trading.signal_rows(quotes, sigs, **kw).groupBy("symbol", "sid")
+                  .agg(F.sum(trading.position_of(F.col("signal")) * change).alias("full"),
+                       F.sum(change).alias("holding")))
+    total = per_symbol.groupBy("sid").agg(
+        F.count(F.lit(1)).alias("symbols"), F.count_if(F.col("full") > F.col("holding")).alias("beaten"),
+        F.sum("full").alias("full"), F.sum("holding").alias("holding"))
+    return total.select(trading.signal_name(sigs).alias("system"), "symbols", "beaten",
+                        from_cents(F.col("full")).alias("full_profit"),
+                        from_cents(F.col("holding")).alias("holding_profit"))
+
+
+def system_agreement(quotes: DataFrame, signals: Sequence[System] | None = None, **kw) -> DataFrame:
+    """For each two signals: traded rows, those on which both hold the same
+    position, and their share.
+
+    With positions of -1 and +1 the product of two columns counts equal rows
+    minus unequal ones.  Each task multiplies its position matrix with itself
+    and returns one number a pair, whatever its number of rows."""
+    sigs = sorted(trading.check_signals(_signals(signals)), key=lambda s: s.name)
+    lengths = trading.used_lengths(sigs)
+    weights = np.array([[s.weight(n) for s in sigs] for n in lengths], dtype=np.float64)
+    seeded = np.array([s.with_zero for s in sigs])
+    first, second = np.triu_indices(len(sigs), 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product, n_rows = np.zeros((len(sigs), len(sigs))), 0
+        for batch in batches:
+            zero, *divisors = (c.to_numpy(zero_copy_only=False).astype(np.float64) for c in batch.columns)
+            signal = np.column_stack(divisors) @ weights
+            signal += np.where(seeded, zero[:, None] * series.PRICE_SCALE, 0)
+            position = np.where(signal < 0, -1, 1).astype(np.float32)
+            product += position.T @ position
+            n_rows += batch.num_rows
+        if n_rows:
+            same = (product[first, second] + n_rows) / 2
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(first, pa.int32()), pa.array(second, pa.int32()),
+                 pa.array(np.full(len(first), n_rows), pa.int64()), pa.array(same.astype(np.int64))],
+                ["a", "b", "rows", "same_rows"])
+
+    rows = series.series_divisors(quotes, lengths, **kw).where("traded")
+    pairs = rows.select("zero", *[divisor_column(n) for n in lengths]).mapInArrow(
+        count, "a int, b int, rows bigint, same_rows bigint")
+    return (pairs.groupBy("a", "b").agg(F.sum("rows").alias("rows"), F.sum("same_rows").alias("same_rows"))
+            .select(trading.signal_name(sigs, "a").alias("system_a"), trading.signal_name(sigs, "b").alias("system_b"),
+                    "rows", "same_rows", (F.col("same_rows") / F.col("rows")).alias("agreement")))
 
 
 def quote_validation(quotes: DataFrame) -> DataFrame:

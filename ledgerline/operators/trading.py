@@ -143,14 +143,14 @@ def change_rows(rows: DataFrame) -> DataFrame:
     return ch.withColumn("profit", profit)
 
 
-def chunk_partials(changes: DataFrame) -> DataFrame:
-    """Per (symbol, part, sid): outcome counts and profit of the trades whose
+def chunk_partials(changes: DataFrame, *within: str) -> DataFrame:
+    """Per (symbol, part, sid) and the columns ``within``: outcome counts and profit of the trades whose
     entry is known, the pending first trade, and the last trade's price.
     Every aggregate has a fixed-width buffer, so this is a hash aggregation
     over the existing chunk partitioning."""
     pending = F.col("profit").isNull()
     p = F.col("profit")
-    return changes.groupBy("symbol", "part", "sid").agg(
+    return changes.groupBy("symbol", "part", "sid", *within).agg(
         F.count_if(p > 0).alias("wins"), F.count_if(p < 0).alias("losses"),
         F.count_if(p == 0).alias("ties"),
         F.coalesce(F.sum(p), F.lit(0).cast("long")).alias("total"),
@@ -161,12 +161,13 @@ def chunk_partials(changes: DataFrame) -> DataFrame:
     )
 
 
-def resolve_chunks(partials: DataFrame) -> DataFrame:
+def resolve_chunks(partials: DataFrame, *within: str) -> DataFrame:
     """Add ``carried`` (price of the last trade in an earlier chunk) and
     ``pending_profit`` (profit of the chunk's first trade when it was
     pending).  A window over the small per-chunk table, one partition per
-    (symbol, signal)."""
-    earlier = Window.partitionBy("symbol", "sid").orderBy("part").rowsBetween(
+    (symbol, signal).  ``within`` names the columns that divide a chunk, in
+    the order of its rows."""
+    earlier = Window.partitionBy("symbol", "sid").orderBy("part", *within).rowsBetween(
         Window.unboundedPreceding, -1)
     r = partials.withColumn("carried", F.last("last_cents", ignorenulls=True).over(earlier))
     return r.withColumn("pending_profit",

@@ -18,6 +18,7 @@ from ledgerline.sources.tables import EXPORT_ORDER, TRIP_COLUMNS
 
 DEFAULT_STATION = "Harbor Ferry Terminal (Pier 2)"
 DEFAULT_TRIP_ID = "100123"
+EARTH_RADIUS_KM = 6371.0
 
 
 def day_text(date: Column) -> Column:
@@ -311,3 +312,39 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
             .groupBy("from_terminal", "to_terminal", "bike_number").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("from_terminal", "to_terminal")
             .agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("bikes")))
+
+
+def with_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """One row per distinct trip with the names and towns of its two stations
+    and the great-circle distance between them in km.
+
+    Terminals bind to ``station_id``; an unknown or null one gives nulls."""
+    def side(prefix: str) -> DataFrame:
+        return stations.select(
+            F.col("station_id").alias(f"{prefix}_terminal"), F.col("name").alias(f"{prefix}_name"),
+            F.col("landmark").alias(f"{prefix}_landmark"), F.radians("lat").alias(f"{prefix}_lat"),
+            F.radians("lon").alias(f"{prefix}_lon"))
+
+    x = (trips.select(*TRIP_COLUMNS).distinct()
+         .join(side("start"), "start_terminal", "left").join(side("end"), "end_terminal", "left"))
+    lat = F.sin((F.col("start_lat") - F.col("end_lat")) / 2)
+    lon = F.sin((F.col("start_lon") - F.col("end_lon")) / 2)
+    part = lat * lat + F.cos("start_lat") * F.cos("end_lat") * (lon * lon)
+    distance = F.asin(F.sqrt(F.when(part > 1, 1.0).otherwise(part))) * (2 * EARTH_RADIUS_KM)
+    return x.select("trip_id", ride_date().alias("ride_date"), "duration", "subscriber_type",
+                    "start_terminal", "start_name", "start_landmark", "end_terminal", "end_name", "end_landmark",
+                    distance.alias("distance_km"))
+
+
+def merge_trips(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """One row per trip_id of either input.
+
+    ``delivered`` has the trip columns, file_name and line_no; the last of its
+    lines (by file name, then line number) replaces a stored trip whole, nulls
+    included.  One aggregation, combined in each task before the shuffle."""
+    values = F.struct(*[c for c in TRIP_COLUMNS if c != "trip_id"]).alias("trip")
+    old = stored.select("trip_id", F.struct(F.lit(0).alias("new"), F.lit("").alias("file_name"),
+                                            F.lit(0).cast("long").alias("line_no"), values).alias("version"))
+    new = delivered.select("trip_id", F.struct(F.lit(1).alias("new"), "file_name", "line_no", values).alias("version"))
+    return (old.unionByName(new).groupBy("trip_id").agg(F.max("version").alias("last"))
+            .select("trip_id", "last.trip.*").select(*TRIP_COLUMNS))

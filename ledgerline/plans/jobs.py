@@ -13,11 +13,13 @@ from typing import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline.functions.systems import System
-from ledgerline.operators import series, stats, trading
+from ledgerline.operators import series, stats, trading, trips
 from ledgerline.operators.specs import BLOCK_SYSTEMS, catalogue_blocks, validate_specs
 from ledgerline.sources import tables, trip_csv
+from ledgerline.sources.csv_files import BAD_LINE, read_csv_table
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -61,6 +63,26 @@ def backtest_job(spark: SparkSession, quotes_path: str, output_path: str, reject
     return write_table(result, output_path)
 
 
+def read_csv_rows(spark: SparkSession, path: str, schema: StructType, rejected_path: str) -> DataFrame:
+    """Rows of the CSV files below ``path``; unreadable lines go to ``rejected_path``."""
+    rows = read_csv_table(spark, path, schema)
+    bad = F.col(BAD_LINE).isNotNull()
+    write_table(rows.where(bad).select(F.col(BAD_LINE).alias("line"), *schema.names), rejected_path)
+    return rows.where(~bad).drop(BAD_LINE)
+
+
+def backtest_csv_job(spark: SparkSession, csv_path: str, output_path: str, rejected_path: str,
+                     signals: Sequence[System] | None = None, **kw) -> DataFrame:
+    """``backtest_job`` over price CSV files, columns bound by header name.
+
+    ``rejected_path`` gets two tables: ``lines`` that could not be read and
+    unusable ``quotes``."""
+    quotes = read_csv_rows(spark, csv_path, tables.QUOTES_SCHEMA, f"{rejected_path}/lines")
+    accepted, rejected = screen_quotes(quotes)
+    write_table(rejected, f"{rejected_path}/quotes")
+    return write_table(trading.backtest_distinct(accepted, signals, **kw), output_path)
+
+
 def backtest_custom_job(spark: SparkSession, quotes_path: str, specs: DataFrame,
                         output_path: str, quarantine_path: str, rejected_path: str,
                         block: int = BLOCK_SYSTEMS, **kw) -> DataFrame:
@@ -108,3 +130,27 @@ def trip_etl_job(lines: DataFrame, output_path: str, quarantine_path: str,
     finally:
         rows.unpersist()
     return out
+
+
+def trip_enrich_job(spark: SparkSession, trips_path: str, stations_path: str, output_path: str,
+                    rejected_path: str) -> DataFrame:
+    """Trip and station CSV files → one table of trips with station names,
+    towns and distance.  Unreadable lines go to ``rejected_path``, in a table
+    for each of the two inputs."""
+    rides = read_csv_rows(spark, trips_path, tables.TRIPS_SCHEMA, f"{rejected_path}/trips")
+    stations = read_csv_rows(spark, stations_path, tables.STATIONS_SCHEMA, f"{rejected_path}/stations")
+    return write_table(trips.with_stations(rides, stations), output_path)
+
+
+def trip_merge_job(stored: DataFrame, lines: DataFrame, output_path: str, quarantine_path: str) -> DataFrame:
+    """Merge new export lines into the stored trips and write the result.
+
+    Lines that are invalid or lack a trip_id go to quarantine with file_name,
+    line_no, line and reason.  ``output_path`` must not be the folder that
+    ``stored`` is read from."""
+    typed = trip_csv.typed_lines(lines)
+    typed = typed.withColumn("reason", F.when(F.col("reason").isNull() & F.col("trip_id").isNull(), "no_trip_id")
+                             .otherwise(F.col("reason")))
+    write_table(typed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"),
+                quarantine_path)
+    return write_table(trips.merge_trips(stored, typed.where(F.col("reason").isNull())), output_path)

@@ -108,6 +108,14 @@ def walk_forward_selection(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.walk_forward_selection(_quotes(spark, folder))
 
 
+def buy_and_hold_check(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.buy_and_hold_check(_quotes(spark, folder))
+
+
+def system_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.system_agreement(_quotes(spark, folder))
+
+
 def quote_validation(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.quote_validation(_quotes(spark, folder))
 
@@ -318,6 +326,11 @@ def trip_etl_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.trip_etl_job(_lines(spark, folder), f"{out}/trips", f"{out}/quarantine")
 
 
+def trip_merge_job(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_dir(spark, "trip_merge_job")
+    return jobs.trip_merge_job(_trips(spark, folder), _lines(spark, folder), f"{out}/trips", f"{out}/quarantine")
+
+
 def trip_validation(spark: SparkSession, folder: str) -> DataFrame:
     return trips.trip_validation(_trips(spark, folder), _stations(spark, folder))
 
