@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -121,15 +120,9 @@ def trip_etl_job(lines: DataFrame, output_path: str, quarantine_path: str,
     ``factor``, in export column order, written as Parquet.  Invalid lines
     go to quarantine with file_name, line_no, line and reason."""
     rows = trip_csv.export_rows(trip_csv.typed_lines(lines), factor)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(rows.where(F.col("reason").isNotNull())
-                    .select("file_name", "line_no", "line", "reason"), quarantine_path)
-        out = write_table(rows.where(F.col("reason").isNull())
-                          .select(*tables.EXPORT_ORDER), output_path)
-    finally:
-        rows.unpersist()
-    return out
+    write_table(rows.where(F.col("reason").isNotNull())
+                .select("file_name", "line_no", "line", "reason"), quarantine_path)
+    return write_table(rows.where(F.col("reason").isNull()).select(*tables.EXPORT_ORDER), output_path)
 
 
 def trip_enrich_job(spark: SparkSession, trips_path: str, stations_path: str, output_path: str,

@@ -70,8 +70,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         copies = headers.withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
         data = data.withColumn("spread", F.pmod(F.col("line_no"), F.lit(SPREAD)).cast("int"))
         data = data.join(copies, ["file_name", "spread"])
-    return data.where(F.col("text") != F.col("header_text")).select(
-        "file_name", "line_no", "line", split_fields(F.col("text")).alias("fields"), "header")
+    # Generated columns keep later filters from parsing the line again.
+    parsed = F.inline(F.array(F.struct(split_fields(F.col("text")).alias("fields"))))
+    return data.where(F.col("text") != F.col("header_text")).select("file_name", "line_no", "line", parsed, "header")
 
 
 def field(name: str) -> Column:
