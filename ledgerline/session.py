@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder and recommended settings."""
+"""The shared work folder of a session."""
 
 from __future__ import annotations
 
@@ -7,15 +7,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the library's plans are designed for.  Adaptive execution
-# re-plans joins from runtime sizes, coalesces small shuffle partitions and
-# splits skewed ones.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-}
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output.

@@ -1,7 +1,7 @@
 """Trip CSV exports held as lines: parsing, header binding and typing.
 
 An export arrives as a table of lines ``(file_name, line_no, line)``, one
-row per physical line (``read_export_lines`` builds it from files on disk).
+row per physical line; ``csv_files`` reads exports straight from disk.
 Each file's first line is a header naming the eleven trip columns, in an
 order that may differ between files, so fields bind by header name.
 
@@ -19,7 +19,7 @@ table has one row per file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.sources.tables import TRIP_COLUMNS
@@ -124,19 +124,6 @@ def trip_typed_scan(lines: DataFrame) -> DataFrame:
     return t.select("file_name", "line_no", *TRIP_COLUMNS)
 
 
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines table ``(file_name, line_no, line)`` from CSV export files on
-    disk.  Each file is read whole by one task (exports are bounded in size
-    by the exporting system) and split into numbered lines."""
-    raw = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_name"), F.split(F.col("value"), "\n").alias("pieces"))
-    # A file ending in a newline leaves one empty piece after it.
-    lines = raw.select("file_name", F.size("pieces").alias("n"),
-                       F.posexplode("pieces").alias("i", "line"))
-    lines = lines.where(~((F.col("i") == F.col("n") - 1) & (F.col("line") == "")))
-    return lines.select("file_name", (F.col("i") + 1).cast("long").alias("line_no"), "line")
-
-
 def export_rows(typed: DataFrame, factor: int = 2) -> DataFrame:
     """Valid typed lines as export rows: duration multiplied by ``factor``
     (an overflow makes the line invalid), columns in export order.  Adds

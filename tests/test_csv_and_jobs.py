@@ -155,15 +155,6 @@ def test_export_lines_match_python_parser(spark, sf001):
     _check(spark, read_trip_lines(spark, sf001), raw)
 
 
-def test_export_files_on_disk(spark):
-    folder = tempfile.mkdtemp(prefix="exports-")
-    with open(os.path.join(folder, "x.csv"), "w", newline="") as fh:
-        fh.write("\n".join(line for _, _, line in ODD_LINES[:3]) + "\n")
-    lines = trip_csv.read_export_lines(spark, folder)
-    got = sorted((r.line_no, r.line) for r in lines.collect())
-    assert got == [(1, ODD_LINES[0][2]), (2, ODD_LINES[1][2]), (3, "")]
-
-
 def test_backtest_job_rejects_and_replaces(spark):
     out = tempfile.mkdtemp(prefix="bt-job-")
     src = os.path.join(out, "quotes.parquet")
