@@ -1,7 +1,8 @@
 """Secrets in texts: candidates by pattern, false positives by random forest.
 
 Long runs of key-like characters are easy to find, and most are not secrets.
-A random forest trained on labelled findings judges each candidate by its
+What follows the name of a credential is a candidate whatever its characters,
+since passwords can be short or hold any symbol.  A random forest trained on labelled findings judges each candidate by its
 length, its character transitions, how much of it dictionary words cover,
 whether it is part of a path, and the words next to it.
 """
@@ -25,9 +26,22 @@ from pyspark.sql import functions as F
 CONTEXT = 40  # characters read on either side of a candidate
 EXAMPLES = 6000  # made-up findings that the default forest is fitted on
 MIN_PROBABILITY = 0.5
+SHORT = 12  # secrets below this length can be parts of ordinary words
 
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_.-]*[0-9])[A-Za-z0-9+/_.-]{12,}={0,2}(?![A-Za-z0-9])")
-_SECRET_WORD = re.compile(r"secret|token|passw|pwd|api.?key|access.?key|private.?key|auth|bearer|credential", re.I)
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*[0-9])[A-Za-z0-9+/_.-]{12,}={0,2}(?![A-Za-z0-9])")
+_NAME = r"(?:secret|token|passw|passphrase|pwd|api.?key|access.?key|private.?key|auth(?!or(?!i[sz]))|bearer|credential)"
+_SECRET_WORD = re.compile(_NAME, re.I)
+# The name of a credential up to where its value or the value's quote begins.
+_NAMED = re.compile(_NAME + r"[\w.-]*\\?[\"'`]?\]?(?:\s*[=:>]+\s*|[ \t]+(?:is[ \t]+)?)", re.I)
+_NAMED_END = re.compile(_NAMED.pattern + r"\\?[\"'`]?\Z", re.I)
+# A text without any of these has no name of a credential.
+_ROOTS = ("secret", "token", "passw", "passphrase", "pwd", "key", "auth", "bearer", "credential")
+_QUOTED = re.compile(r"([\"'`])((?:\\.|(?!\1)[^\\\r\n])+)\1|\\([\"'])((?:(?!\\\3)[^\r\n])+)\\\3")
+_WORD = re.compile(r"\S+")
+_INLINE_WORD = re.compile(r"(?:[^\s\"'`<>]|(?<=\w)[\"'`](?=\w))+")
+_PARAMETER = re.compile(r"[^\s\"'`<>&#]+")
+_CLOSERS = {")": "(", "]": "[", "}": "{", ">": "<"}
+MIN_NAMED = 4  # characters of the shortest value taken after a name
 _PLAIN_WORD = re.compile(r"sha-?\d*|md5|commit|digest|checksum|etag|uuid|guid|request|trace|order|phone|version|build", re.I)
 
 
@@ -59,23 +73,75 @@ class Features:
             float(value.count(".") + value.count("-")),
             float(bool(_SECRET_WORD.search(near))), float(bool(_PLAIN_WORD.search(near))),
             float(near[-1:] in ("'", '"', "`") and after[:1] in ("'", '"', "`")),
-            float(near.rstrip(" '\"`")[-1:] in ("=", ":"))]
+            float(near.rstrip(" '\"`")[-1:] in ("=", ":")),
+            float(bool(_NAMED_END.search(near))),
+            sum(not c.isalnum() and c not in "+/_.-=" for c in value) / n,
+            float(value[0] in "$<{[(%*" or value[-1] in ")}]")]
+
+
+def _named_values(text: str) -> list[tuple[int, int]]:
+    """Start and end of what follows each name of a credential.
+
+    A name that starts its line holds the whole word after it.  Elsewhere
+    quotes and tags end a value, and in a URL the next parameter.
+    """
+    found: list[tuple[int, int]] = []
+    low = text.lower()
+    if not any(root in low for root in _ROOTS):
+        return found
+    for m in _NAMED.finditer(text):
+        start = m.end()
+        if quoted := _QUOTED.match(text, start):
+            start, end = quoted.span(2 if quoted[2] else 4)
+        else:
+            first = m.start()
+            while first and (text[first - 1].isalnum() or text[first - 1] in "_.-"):
+                first -= 1
+            lead = text[first - 1:first]
+            kind = _PARAMETER if lead in ("?", "&") else _WORD if lead in ("", "\n") and "=" in m[0] else _INLINE_WORD
+            word = kind.match(text, start)
+            if not word:
+                continue
+            end = word.end()
+            # Punctuation of the sentence or call around the value.
+            while end > start:
+                last = text[end - 1]
+                if last in _CLOSERS and text.count(last, start, end) > text.count(_CLOSERS[last], start, end) or last in ",;.":
+                    end -= 1
+                elif last in _CLOSERS and text[start] == _CLOSERS[last] and last != "}":
+                    start, end = start + 1, end - 1
+                else:
+                    break
+        # A value with another name in it, as in a URL, is no single secret.
+        while found and found[-1][1] > m.start():
+            found.pop()
+        if end - start >= MIN_NAMED and "://" not in text[start:end]:
+            found.append((start, end))
+    return found
 
 
 def candidates(text: str) -> Iterator[tuple[int, str, str, str]]:
     """Start, value, and the characters before and after each candidate."""
+    spans = _named_values(text)
+    at, named = 0, len(spans)
     for m in _CANDIDATE.finditer(text):
-        value = m[0].rstrip(".-_") if m[0][-1] in ".-_" else m[0]
-        end = m.start() + len(value)
-        yield m.start(), value, text[max(0, m.start() - CONTEXT):m.start()], text[end:end + CONTEXT]
+        start = m.start()
+        end = start + len(m[0].rstrip(".-_") if m[0][-1] in ".-_" else m[0])
+        while at < named and spans[at][1] <= start:
+            at += 1
+        if at == named or spans[at][0] >= end:
+            spans.append((start, end))
+    for start, end in sorted(spans):
+        yield start, text[start:end], text[max(0, start - CONTEXT):start], text[end:end + CONTEXT]
 
 
 def example_findings(spark: SparkSession, words: list[str], n: int = EXAMPLES, seed: int = 7) -> DataFrame:
     """Labelled findings to start with: ``value``, ``before``, ``after``, ``secret``.
 
     All values are made up from a seeded generator.  Half are credentials of
-    common shapes where credentials stand; half are look-alikes: checksums,
-    identifiers, numbers, paths and placeholders.  Use reviewed findings of
+    common shapes where credentials stand, keys as well as passwords; half are
+    look-alikes: checksums, identifiers, numbers, paths, placeholders and the
+    plain words of sentences about credentials.  Use reviewed findings of
     your own where you have them.
     """
     r = random.Random(seed)
@@ -94,9 +160,24 @@ def example_findings(spark: SparkSession, words: list[str], n: int = EXAMPLES, s
             before = f"{prose()} {name}{r.choice((' = ', '=', ': ', ':', ' '))}{quote}"
             if r.random() < 0.1:
                 before = f"{prose()} Authorization: Bearer "
+            elif r.random() < 0.5:
+                if r.random() < 0.6:
+                    value = r.choice((of(string.ascii_letters, r.randint(8, 32)), of(string.ascii_lowercase, r.randint(10, 24)),
+                                      of(alnum + "!@#$%^&*?", r.randint(7, 20)), of(alnum, r.randint(7, 12)),
+                                      word.title() + of(string.digits, r.randint(2, 4)) + of("!@#$%*?", r.randint(1, 2))))
+                start = r.choice((f"{prose()} {name}", f"{prose()}\n{word.upper()}_{name.upper()}", f"https://{word}.org/{r.choice(plain)}?{name}"))
+                quote, before = "", start + "="
+                if start.startswith("https") and r.random() < 0.5:
+                    rows.append((value.replace("&", "").replace("#", ""), before, f"&{word}=1 {prose()}", 1.0))
+                    continue
+                if not start.startswith("https") and r.random() < 0.4:
+                    quote = r.choice(('"', "'"))
+                    before = start + r.choice((" = ", ": ", "=")) + quote
+                if start.startswith("https"):
+                    value = value.replace("&", "").replace("#", "")
             rows.append((value, before, quote + " " + prose(), 1.0))
             continue
-        shape = r.randrange(8)
+        shape = r.randrange(11)
         before, after = prose() + " ", " " + prose()
         if shape == 0:
             value = of(string.digits, r.randint(12, 20))
@@ -113,6 +194,19 @@ def example_findings(spark: SparkSession, words: list[str], n: int = EXAMPLES, s
             value = f"{word}-{r.randint(1, 20)}.{r.randint(0, 20)}.{r.randint(0, 99)}-{r.choice(plain)}"
         elif shape == 6:
             value = ".".join(str(r.randint(100, 255)) for _ in range(4))
+        elif shape == 7:
+            value = r.choice(plain) if r.random() < 0.7 else "_".join(r.choices(plain, k=2))
+            value = value if len(value) >= MIN_NAMED else value + word
+            before = f"{prose()} {name}{r.choice((' ', ' ', ': ', '=', ' is '))}"
+        elif shape == 8:
+            low = "_".join(r.choices(plain, k=2))
+            value = r.choice(("${%s}" % low.upper(), "$" + low.upper(), "<%s>" % low, "{{%s}}" % low, low + "()", f"{word}.{low}", "*" * r.randint(4, 12),
+                              "x" * r.randint(4, 12), "null", "None", "true", "false", "undefined"))
+            quote = r.choice(("", '"'))
+            before, after = f"{prose()} {name}{r.choice(('=', ' = ', ': '))}{quote}", quote + after
+        elif shape == 9:
+            value = " ".join(r.choices(plain, k=r.randint(2, 5)))
+            before, after = f'{prose()} {name}{r.choice((" ", ": ", " = "))}"', '" ' + prose()
         else:
             value = "".join(w.title() for w in r.choices(plain, k=3)) + str(r.randint(1, 2030))
         rows.append((value, before, after, 0.0))
@@ -177,13 +271,17 @@ def scan(docs: DataFrame, words: list[str], model: RandomForestClassificationMod
 def redact(docs: DataFrame, secrets: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """Documents with every found secret replaced, other columns unchanged.
 
+    A secret is masked wherever the document repeats it, a short one only
+    where no letter or digit touches it, so that longer words stay whole.
     ``n_chars``, where there is one, follows the new text.
     """
     # The distinct secrets of one document, longest first, so that none is cut
     # by a shorter one inside it.
     values = secrets.groupBy("doc_id").agg(F.expr(
         "transform(sort_array(collect_set(struct(char_length(value) AS n, value)), false), v -> v.value)").alias("_found"))
-    clean = F.expr(f"CASE WHEN _found IS NULL THEN text ELSE aggregate(_found, text, (t, v) -> replace(t, v, '{mask}')) END")
+    alone = r"concat('(?<![A-Za-z0-9])\\Q', replace(v, '\\E', '\\E\\\\E\\Q'), '\\E(?![A-Za-z0-9])')"
+    clean = F.expr(f"CASE WHEN _found IS NULL THEN text ELSE aggregate(_found, text, (t, v) ->"
+                   f" if(char_length(v) < {SHORT}, regexp_replace(t, {alone}, '{mask}'), replace(t, v, '{mask}'))) END")
     joined = docs.join(values, "doc_id", "left").withColumn("text", clean)
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.expr("if(_found IS NULL, n_chars, char_length(text))"))

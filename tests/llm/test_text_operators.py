@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import string
 import zlib
 
 import numpy as np
@@ -191,3 +192,37 @@ def test_secret_forest_on_held_out_findings(spark, docs):
     assert secrets.scan(docs, words, model).count() == 0
     one = spark.createDataFrame([(1, 'x token = "0f3a9c77be12d4e8a6b5c4d3e2f1a0b9" y', 45)], "doc_id bigint, text string, n_chars bigint")
     assert secrets.redact(one, secrets.scan(one, words, model)).first().text == 'x token = "[SECRET]" y'
+
+
+def test_secrets_are_found_in_every_form(spark):
+    words = secrets.read_words(f"{VOCABULARIES}/word_bpe_49k.json")
+    model = secrets.train(secrets.example_findings(spark, words), words)
+    r = random.Random(4)
+    of = lambda chars, n: "".join(r.choices(chars, k=n))
+    key, letters = string.ascii_letters + string.digits, string.ascii_letters
+    # All credentials are made up for this test.
+    forms = {
+        "line": lambda: ("# settings\nAWS_SECRET_ACCESS_KEY=", of(key + "/+", 40), "\nREGION=eu"),
+        "unquoted": lambda: ("run it with api_key=", of(key, 32), " and wait"),
+        "parameter": lambda: ("see https://example.org/v1/items?access_token=", of(key, 32), "&page=2 for more"),
+        "letters": lambda: ("the file says password: ", of(letters, 16), "\nand no more"),
+        "symbols": lambda: ('login with password = "', of(key, 5) + "!" + of(key, 4) + "@" + of(key, 3), '" first'),
+        "short": lambda: ("DB_PASSWORD=", of(letters, 5) + of(string.digits, 3) + "!", "\n"),
+    }
+    rows = [(k, form, *make()) for k, (form, make) in enumerate((f, m) for f, m in forms.items() for _ in range(100))]
+    texts = spark.createDataFrame([(k, before + value + after) for k, _, before, value, after in rows], "doc_id bigint, text string")
+    clean = {d.doc_id: d.text for d in secrets.redact(texts, secrets.scan(texts, words, model)).collect()}
+    for form in forms:
+        whole = [clean[k] == f"{before}[SECRET]{after}" for k, f, before, _, after in rows if f == form]
+        assert np.mean(whole) > 0.9, form
+    # Sentences about credentials hold none.
+    plain = ["Enter your password to continue.", "The token expired yesterday.", "author: Kowalski", "password: required",
+             "The secret garden is open.", "token = get_token()", "password=${DB_PASSWORD}"]
+    none = spark.createDataFrame(list(enumerate(plain)), "doc_id bigint, text string")
+    assert secrets.scan(none, words, model).count() == 0
+
+
+def test_short_secrets_leave_longer_words_whole(spark):
+    one = spark.createDataFrame([(1, "password=ma.n1 ma.n12 (ma.n1)")], "doc_id bigint, text string")
+    found = spark.createDataFrame([(1, 9, "ma.n1")], "doc_id bigint, start bigint, value string")
+    assert secrets.redact(one, found).first().text == "password=[SECRET] ma.n12 ([SECRET])"
