@@ -1,11 +1,12 @@
-"""Passages that repeat across documents, by sparse suffix arrays.
-
-A suffix array of every word position would be far larger than the corpus.
-Only suffixes at minimiser positions are kept: in every run of ``WINDOW``
-positions, the one whose next ``SEED_WORDS`` words hash lowest.  Equal
-passages choose equal positions, so any passage of ``MIN_WORDS`` words shared
-by two documents keeps a suffix inside it in both.  The suffixes are sorted,
-neighbours compared, and matches extended left and right.
+"""Passages that repeat across documents, by sparse windows of words.
+
+Comparing every window of ``MIN_WORDS`` words would move far more than the
+corpus.  A window is named by its lowest seed: of the runs of ``SEED_WORDS``
+words in it, the one that hashes lowest.  Equal windows have equal lowest
+seeds, so only windows whose lowest seed stands in several documents are
+compared at all.  Those are grouped by their own hash, and the windows that
+two documents hold are joined into passages.  Nothing depends on how rows are
+dealt to tasks or on how many documents share a seed.
 """
 
 from __future__ import annotations
@@ -22,10 +23,9 @@ from ledgerline.llm.shared import stored
 
 MIN_WORDS = 50
 SEED_WORDS = 25
-REACH = MIN_WORDS - SEED_WORDS  # words of context on either side
-WINDOW = REACH + 1
+WINDOW = MIN_WORDS - SEED_WORDS + 1  # seeds in a window of words
 _MULTIPLIERS = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
-                                       0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
+                                       0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63, 0xFF51AFD7ED558CCD)]
 
 
 def _spread(x: np.ndarray, length: int, combine) -> np.ndarray:
@@ -48,10 +48,10 @@ def word_hashes(text: bytes, known: dict[bytes, int]) -> np.ndarray:
     return np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
 
 
-def minimisers(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Retained positions of a document and the hashes of their seeds."""
+def windows(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lowest seed and hash of every ``MIN_WORDS`` words of a document."""
     if len(words) < MIN_WORDS:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
 
     def mix(a, b, step):
         h = (a ^ (a >> np.uint64(29))) * _MULTIPLIERS[step] + b
@@ -59,78 +59,16 @@ def minimisers(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     seeds = _spread(words, SEED_WORDS, mix)
     low = _spread(seeds, WINDOW, lambda a, b, _: np.minimum(a, b))
-    # A position is kept when it is the lowest of a window that holds it.
-    padded = np.concatenate([np.zeros(WINDOW - 1, np.uint64), low, np.zeros(WINDOW - 1, np.uint64)])
-    at = np.flatnonzero(_spread(padded, WINDOW, lambda a, b, _: np.maximum(a, b)) == seeds)
-    return at, seeds[at]
-
-
-def _same(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Length of the common beginning of each two rows; 0 ends a text."""
-    return np.cumprod((a == b) & (a != 0), axis=1).sum(axis=1)
-
-
-def matches(doc: np.ndarray, at: np.ndarray, key: np.ndarray, left: np.ndarray, right: np.ndarray):
-    """Compare sorted suffixes with their neighbours in other documents.
-
-    Neighbours are taken in the order of what follows the seed and again in
-    the order of what precedes it.  Returns row, first word, end and partner
-    of each match of at least ``MIN_WORDS`` words.
-    """
-    found = []
-    for side in (right, left):
-        order = np.lexsort((at, doc, *side.T[::-1], key))
-        k, d = key[order], doc[order]
-        n = len(order)
-        # The nearest row before and after that belongs to another document.
-        turn = np.flatnonzero(np.concatenate([[True], (k[1:] != k[:-1]) | (d[1:] != d[:-1])]))
-        run = np.searchsorted(turn, np.arange(n), side="right") - 1
-        for other in (turn[run] - 1, np.append(turn[1:], n)[run]):
-            ok = np.flatnonzero((other >= 0) & (other < n))
-            ok = ok[k[other[ok]] == k[ok]]
-            a, b = order[ok], order[other[ok]]
-            back, on = _same(left[a], left[b]), _same(right[a], right[b])
-            long = back + on >= MIN_WORDS - SEED_WORDS
-            a, b, back, on = a[long], b[long], back[long], on[long]
-            found.append((a, at[a] - back, at[a] + SEED_WORDS + on, doc[b]))
-    return [np.concatenate(c) for c in zip(*found)]
-
-
-_SUFFIX = "doc_id bigint, at bigint, key bigint, before binary, after binary"
-
-
-def _compare(suffixes: DataFrame, with_edges: bool) -> DataFrame:
-    """Matches within each sorted partition and, if asked, its first and last suffix."""
-    def side(column: pa.ChunkedArray) -> np.ndarray:
-        return np.frombuffer(b"".join(column.to_pylist()), dtype=">u4").reshape(-1, REACH)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
-            return
-        doc, at, key = (table[c].to_numpy() for c in ("doc_id", "at", "key"))
-        _, start, end, partner = hit = matches(doc, at, key, side(table["before"]), side(table["after"]))
-        n = len(start)
-        edges = table.take([0, table.num_rows - 1]) if with_edges else table.slice(0, 0)
-        pad = [None] * edges.num_rows
-        join = lambda a, b, t: pa.concat_arrays([pa.array(a, type=t), b.combine_chunks() if b is not None else pa.array(pad, t)])
-        none = [None] * n
-        yield pa.RecordBatch.from_arrays(
-            [join(doc[hit[0]], edges["doc_id"], pa.int64()), join(start, None, pa.int64()),
-             join(end, None, pa.int64()), join(partner, None, pa.int64()),
-             join(none, edges["at"], pa.int64()), join(none, edges["key"], pa.int64()),
-             join(none, edges["before"], pa.binary()), join(none, edges["after"], pa.binary())],
-            ["doc_id", "first", "end", "partner", "at", "key", "before", "after"])
-
-    return suffixes.mapInArrow(run, "doc_id bigint, first bigint, end bigint, partner bigint, at bigint,"
-                                    " key bigint, before binary, after binary")
+    return low, mix(seeds[:len(low)], seeds[SEED_WORDS:], -1)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Passages of at least 50 words that another document holds as well.
 
     Returns ``doc_id``, ``first_word`` (from 0), ``n_words`` and
-    ``partner_id``, the smallest id met as a partner.  Words are split at
+    ``partner_id``, a document that shares part of the passage: the smallest
+    id of those that hold a window of it or, in that document itself, the
+    largest.  Words are split at
     ASCII white space and compared as they are; overlapping matches of a
     document are joined into one passage.  Shorter, empty and null texts and
     rows without an id have none; rows repeating an id count as one document.
@@ -141,53 +79,37 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}
         for batch in batches:
-            found = [minimisers(word_hashes(v.as_py() or b"", known)) for v in batch.column(1)]
-            sizes = [len(f[0]) for f in found]
+            found = [np.unique(windows(word_hashes(v.as_py() or b"", known))[0]) for v in batch.column(1)]
+            sizes = [len(f) for f in found]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(batch.column(0).to_numpy(), sizes)),
-                 pa.array(np.concatenate([f[1] for f in found] or [np.zeros(0, np.uint64)]).view(np.int64))],
+                 pa.array(np.concatenate(found or [np.zeros(0, np.uint64)]).view(np.int64))],
                 ["doc_id", "key"])
 
-    kept = stored(rows.mapInArrow(seeds, "doc_id bigint, key bigint"), "suffix-seeds")
+    kept = stored(rows.mapInArrow(seeds, "doc_id bigint, key bigint"), "seeds")
     shared = (kept.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
               .where("a <> b").select("key"))
     # One row a document with the seeds it shares; a document has few thousand.
     wanted = kept.join(shared, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
 
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shared_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}
-        span = np.arange(REACH)
         for batch in batches:
             for doc, body, keys in zip(*(batch.column(k) for k in range(3))):
-                words = word_hashes(body.as_py() or b"", known)
-                at, key = minimisers(words)
-                mine = np.isin(key.view(np.int64), np.asarray(keys.values))
-                at, key = at[mine], key[mine]
-                # 0 stands for what lies outside the text.
-                short = np.concatenate([np.zeros(REACH, np.uint32), (words >> np.uint64(32)).astype(np.uint32) | np.uint32(1),
-                                        np.zeros(REACH, np.uint32)])
-                before = short[at[:, None] + REACH - 1 - span].astype(">u4")
-                after = short[at[:, None] + REACH + SEED_WORDS + span].astype(">u4")
+                low, window = windows(word_hashes(body.as_py() or b"", known))
+                first = np.flatnonzero(np.isin(low.view(np.int64), np.asarray(keys.values)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), doc.as_py())), pa.array(at), pa.array(key.view(np.int64)),
-                     pa.array([r.tobytes() for r in before], pa.binary()),
-                     pa.array([r.tobytes() for r in after], pa.binary())], ["doc_id", "at", "key", "before", "after"])
-
-    # The document and position in the sort order let ranges divide a seed that
-    # a large share of all documents has.
-    order = ["key", "after", "doc_id", "at"]
-    ranged = (rows.join(wanted, "doc_id").select("doc_id", "text", "keys").mapInArrow(suffixes, _SUFFIX)
-              .repartitionByRange(*order).sortWithinPartitions(*order))
-    found = stored(_compare(ranged, True), "suffix-matches")
-    # Neighbours on either side of a range boundary: two rows a partition.
-    edges = found.where("key IS NOT NULL").select("doc_id", "at", "key", "before", "after")
-    across = _compare(edges.repartition(1).sortWithinPartitions(*order), False)
-    spans = (found.where("first IS NOT NULL").unionByName(across)
-             .groupBy("doc_id", "first", "end").agg(F.min("partner").alias("partner")))
-    earlier = Window.partitionBy("doc_id").orderBy("first", "end").rowsBetween(Window.unboundedPreceding, -1)
-    until = Window.partitionBy("doc_id").orderBy("first", "end")
-    return (spans.withColumn("fresh", F.coalesce(F.col("first") > F.max("end").over(earlier), F.lit(True)))
-            .withColumn("passage", F.sum(F.col("fresh").cast("long")).over(until))
+                    [pa.array(np.full(len(first), doc.as_py())), pa.array(first), pa.array(window[first].view(np.int64))],
+                    ["doc_id", "first", "window"])
+
+    spans = stored(rows.join(wanted, "doc_id").select("doc_id", "text", "keys")
+                   .mapInArrow(shared_windows, "doc_id bigint, first bigint, window bigint"), "windows")
+    held = (spans.groupBy("window").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b"))
+    order = Window.partitionBy("doc_id").orderBy("first")
+    return (spans.join(held, "window")
+            .select("doc_id", "first", F.expr("if(doc_id = a, b, a)").alias("partner"))
+            .withColumn("fresh", F.coalesce(F.col("first") > F.lag("first").over(order) + MIN_WORDS, F.lit(True)))
+            .withColumn("passage", F.sum(F.col("fresh").cast("long")).over(order))
             .groupBy("doc_id", "passage")
-            .agg(F.min("first").alias("first_word"), F.max("end").alias("end"), F.min("partner").alias("partner_id"))
-            .select("doc_id", "first_word", (F.col("end") - F.col("first_word")).alias("n_words"), "partner_id"))
+            .agg(F.min("first").alias("first_word"), F.max("first").alias("last"), F.min("partner").alias("partner_id"))
+            .select("doc_id", "first_word", (F.col("last") - F.col("first_word") + MIN_WORDS).alias("n_words"), "partner_id"))

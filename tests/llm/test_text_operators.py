@@ -169,7 +169,7 @@ def test_token_files(spark, docs, tmp_path):
         start += len(ids)
 
 
-def test_repeated_passages_match_brute_force(docs):
+def check_passages(docs):
     texts = {r.doc_id: (r.text or "").encode().split() for r in docs.where("doc_id IS NOT NULL").collect()}
     places: dict = {}
     for i, words in texts.items():
@@ -180,6 +180,28 @@ def test_repeated_passages_match_brute_force(docs):
     assert {(r.doc_id, k) for r in got for k in range(r.first_word, r.first_word + r.n_words)} == want
 
 
+def test_repeated_passages_match_brute_force(spark, docs):
+    check_passages(docs)
+    # In each group two texts share 50 words split around a run of 25; the
+    # others share that run and what lies on one side of it, under 50 in all.
+    texts = []
+    for g in range(0, 100_000, 1000):
+        left, seed, right = prose(g, 5), prose(g + 1, 25), prose(g + 2, 20)
+        for k in range(22):
+            before = left if k % 2 or k < 2 else prose(g + 100 + k, 5)
+            after = right if k % 2 == 0 or k < 2 else prose(g + 200 + k, 20)
+            texts.append(" ".join([prose(g + 300 + k, 3), before, seed, after, prose(g + 400 + k, 3)]))
+    check_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    # Pairs that share a line all texts have and the ten words before it, in many tasks.
+    line = prose(23, 40)
+    texts = [" ".join([prose(5000 + k, 30), prose(7000 + k // 2, 10), line, prose(9000 + k, 30)]) for k in range(200)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        check_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_secret_forest_on_held_out_findings(spark, docs):
     words = secrets.read_words(f"{VOCABULARIES}/word_bpe_49k.json")
     model = secrets.train(secrets.example_findings(spark, words, 3000, seed=1), words)
