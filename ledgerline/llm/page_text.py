@@ -12,7 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from typing import Iterator, NamedTuple
 
 import numpy as np
@@ -44,6 +44,8 @@ FRAME_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disclaimer|footer|gdpr|"
     r"login|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|search|share|sidebar|signup|social|"
     r"sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+# Names of parts that hold articles of their own beside the page's.
+APART_WORDS = re.compile(r"(?:^|\s)(?:comments?|related)(?:$|[\s_-])", re.I)
 STORY_WORDS = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.I)
 
 
@@ -56,23 +58,32 @@ class Block(NamedTuple):
 
 
 def blocks(page: str) -> list[Block]:
-    """Text blocks of a page in order, white space collapsed and trimmed."""
-    out: list[Block] = []
-    stack: list[tuple[str, int, bool, bool]] = []  # tag, number, frame, story
+    """Text blocks of a page in order, white space collapsed and trimmed.
+
+    Forms and elements with a furniture word in their names can also wrap the
+    whole page.  They do if they enclose its first article or main element
+    or, where it has neither, over half of its text; then they are no furniture.
+    """
+    out: list[tuple[Block, tuple[int, ...]]] = []
+    # Tag, number, frame, story, and the numbers of open elements that are
+    # furniture unless they wrap the page.
+    stack: list[tuple[str, int, bool, bool, tuple[int, ...]]] = []
+    wrappers: set[int] = set()
+    met: set[str] = set()
     text: list[str] = []
     linked = at = count = 0
-    where: list[tuple[str, int, bool, bool]] = []
+    where: list[tuple[str, int, bool, bool, tuple[int, ...]]] = []
 
     def flush() -> None:
         nonlocal linked
         body = _SPACE.sub(" ", html.unescape("".join(text))).strip()
         if body:
-            frame, story = (where[-1][2], where[-1][3]) if where else (False, False)
+            frame, story, maybe = where[-1][2:] if where else (False, False, ())
             tags = {t[0] for t in where}
             words = body.count(" ") + 1
-            out.append(Block(body, tuple(t[1] for t in where if t[0] not in INLINE), frame, story, (
+            out.append((Block(body, tuple(t[1] for t in where if t[0] not in INLINE), frame, story, (
                 1.0, float(frame), float(story and not frame), math.log1p(words), min(1.0, linked / len(body)),
-                float(body[-1] in ".!?…:;\"”"), float(bool(tags & {"h1", "h2", "h3"})), float("li" in tags))))
+                float(body[-1] in ".!?…:;\"”"), float(bool(tags & {"h1", "h2", "h3"})), float("li" in tags))), maybe))
         text.clear()
         linked = 0
 
@@ -110,18 +121,36 @@ def blocks(page: str) -> list[Block]:
                     break
                 if stack[k][0] not in INLINE and stack[k][0] not in ("td", "th"):
                     break
-            _, _, frame, story = stack[-1] if stack else ("", 0, False, False)
+            _, _, frame, story, maybe = stack[-1] if stack else ("", 0, False, False, ())
             names = " ".join(filter(None, (g for n in _NAMES.findall(m[3]) for g in n)))
             if tag in STORY or (names and STORY_WORDS.search(names)):
                 story = True
-            if (tag in FRAME or (tag == "header" and not story) or (names and FRAME_WORDS.search(names))
-                    or _HIDDEN.search(m[3])) and tag not in ("html", "body"):
-                frame = True
             count += 1
-            stack.append((tag, count, frame, story))
+            if tag not in ("html", "body"):
+                named = bool(names and FRAME_WORDS.search(names))
+                if (tag in FRAME - {"form"} or (tag == "header" and not story) or _HIDDEN.search(m[3])
+                        or (named and (tag in STORY or APART_WORDS.search(names)))):
+                    frame = True
+                elif tag == "form" or named:
+                    maybe += (count,)
+            if tag in STORY and tag not in met and not frame:
+                met.add(tag)
+                wrappers.update(maybe)
+            stack.append((tag, count, frame, story, maybe))
     add(page[at:])
     flush()
-    return out
+    if not met:
+        sizes: Counter[int] = Counter()
+        for block, maybe in out:
+            sizes.update(dict.fromkeys(maybe, len(block.text)))
+        half = sum(len(block.text) for block, _ in out) / 2
+        wrappers.update(k for k, size in sizes.items() if size > half)
+    return [_framed(block) if not wrappers.issuperset(maybe) else block for block, maybe in out]
+
+
+def _framed(block: Block) -> Block:
+    """The block as part of page furniture."""
+    return block._replace(frame=True, features=(block.features[0], 1.0, 0.0, *block.features[3:]))
 
 
 # What the weights are before any page is seen, in the order of the features.

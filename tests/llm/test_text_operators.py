@@ -133,6 +133,19 @@ def test_page_text(spark):
     assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0)}
 
 
+@pytest.mark.parametrize("wrapper", ["<form id=aspnetForm>", "<div class='page has-sidebar'>", "<div class='with-nav'><form>"])
+@pytest.mark.parametrize("story", ["article", "main", "div"])
+def test_page_wrappers_are_no_furniture(wrapper, story):
+    words = [f"{prose(k, 40)}." for k in range(3)]
+    page = (f"<body>{wrapper}<nav><a href='/'>Home</a></nav><{story}><p>{words[0]}</p><p>{words[1]}</p><p>{words[2]}</p></{story}>"
+            "<div class=sidebar><p>Other things to read here.</p></div>"
+            "<div class=related-posts><article><p>Another story.</p></article></div>"
+            "<section id=comments><article><p>Nice post!</p></article></section></body>")
+    if story == "div":
+        page = page.replace("article", "div")
+    assert page_text.main_text(page, page_text.PRIOR) == "\n".join(words)
+
+
 def test_minimum_cut_is_cheapest():
     r = random.Random(3)
     for _ in range(40):
