@@ -22,15 +22,21 @@ STOP_WORDS = (
     "pas", "par", "sur", "au", "de", "un", "el", "los", "y", "se", "del", "las", "por", "con",
     "no", "su", "en",
 )
+# Codes of the languages above, and of texts whose language is not known.
+STOP_WORD_LANGUAGES = ("en", "eng", "de", "deu", "ger", "fr", "fra", "fre", "es", "spa", "", "und")
 
 
 class Rule(NamedTuple):
-    """A document passes when ``low <= measure <= high``."""
+    """A document passes when ``low <= measure <= high``.
+
+    With ``languages``, documents known to be in another one pass as well.
+    """
 
     name: str
     measure: str
     low: float
     high: float
+    languages: tuple[str, ...] = ()
 
 
 # Measures are SQL over the columns that text_measures adds.
@@ -38,7 +44,7 @@ RULES = (
     Rule("length", "n_words", 50, 1_000_000_000),
     Rule("word_length", "word_chars / n_words", 2, 14),
     Rule("symbols", "n_symbols / n_words", 0, 0.1),
-    Rule("stop_words", "n_stop_words / n_words", 0.03, 1),
+    Rule("stop_words", "n_stop_words / n_words", 0.03, 1, STOP_WORD_LANGUAGES),
     Rule("repeated_lines", "n_dup_lines / n_lines", 0, 0.5),
 )
 
@@ -114,28 +120,37 @@ def base_failed() -> Column:
                   f"100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")
 
 
-def verdict(rules: Sequence[Rule] = RULES) -> Column:
-    """One boolean expression that holds when a row passes every rule."""
+def verdict(rules: Sequence[Rule] = RULES, language: str = "NULL") -> Column:
+    """One boolean expression that holds when a row passes every rule.
+
+    ``language`` is SQL for the lower-case language code of a row.
+    """
     terms = [f"coalesce(try_divide({r.measure.replace(' / ', ', ')}), 0) BETWEEN {r.low} AND {r.high}"
              if " / " in r.measure else f"{r.measure} BETWEEN {r.low} AND {r.high}" for r in rules]
+    terms = [f"({t} OR coalesce({language} NOT IN ({', '.join(map(repr, r.languages))}), false))" if r.languages else t
+             for r, t in zip(rules, terms)]
     return F.expr(" AND ".join(terms) or "true")
 
 
 def judge(docs: DataFrame, text: str = "text", keep: Sequence[str] = ("doc_id",),
-          rules: Sequence[Rule] = RULES) -> DataFrame:
+          rules: Sequence[Rule] = RULES, language: str = "lang") -> DataFrame:
     """Measures of every document with ``base_failed`` and ``kept``.
 
     Null, empty and very short texts fail; repeated rows are judged one by
-    one; an empty table gives no rows.  Columns of ``docs`` outside ``keep``
-    are not read, so their names cannot clash.
+    one; an empty table gives no rows.  Rules for some languages only read the
+    column ``language``; without it, or where it is null, they hold for all.
+    Other columns of ``docs`` outside ``keep`` are not read, so their names
+    cannot clash.
     """
-    return (text_measures(docs, text, keep)
+    code = F.lower(F.regexp_extract(F.col(f"`{language}`"), "^[^-_]*", 0)) if language in docs.columns else F.lit(None).cast("string")
+    return (text_measures(docs.withColumn("_language", code), text, (*keep, "_language"))
             .withColumn("base_failed", base_failed())
-            .withColumn("kept", ~F.col("base_failed") & verdict(rules)))
+            .withColumn("kept", ~F.col("base_failed") & verdict(rules, "_language"))
+            .drop("_language"))
 
 
-def keep_good(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
+def keep_good(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES, language: str = "lang") -> DataFrame:
     """The documents that pass, with their columns unchanged."""
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"),
-                        F.col(text).alias("_judged"))
-    return judge(whole, "_judged", ("_row",), rules).where("kept").select("_row.*")
+                        F.col(text).alias("_judged"), *[F.col(f"`{c}`").alias("_lang") for c in docs.columns if c == language])
+    return judge(whole, "_judged", ("_row",), rules, "_lang").where("kept").select("_row.*")

@@ -55,6 +55,15 @@ def test_quality_measures(spark, docs):
     assert quality_rules.judge(docs.limit(0)).count() == 0
 
 
+def test_stop_words_are_asked_of_listed_languages_only(spark):
+    r = random.Random(6)
+    text = " ".join("".join(r.choices("abcdefgh", k=6)) for _ in range(80))
+    langs = ["pl", "en", None, "de-AT", "FR", "pt_BR", "und"]
+    rows = spark.createDataFrame([(k, text, lang) for k, lang in enumerate(langs)], "doc_id bigint, text string, lang string")
+    assert {r.doc_id for r in quality_rules.judge(rows).where("kept").collect()} == {0, 5}
+    assert {r.lang for r in quality_rules.keep_good(rows).collect()} == {"pl", "pt_BR"}
+
+
 def test_near_duplicates_match_brute_force(docs):
     rows = simhash.near_duplicates(docs).collect()
     prints = np.array([int(r.fingerprint, 16) for r in rows], dtype=np.uint64)
