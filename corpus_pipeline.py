@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.llm import decontamination, pieces, quality_rules, queries, secrets, simhash
-from ledgerline.llm.shared import stored
+from ledgerline.llm.shared import keyed, stored
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,7 +30,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, their secrets masked."""
-    return secrets.redact(docs, stored(queries.find_secrets(spark, docs), "secrets"))
+    rows = keyed(docs)
+    found = stored(queries.find_secrets(spark, rows, "_key"), "secrets")
+    return secrets.redact(rows, found, id_col="_key").select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

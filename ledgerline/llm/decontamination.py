@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.shared import small_side, stored
+from ledgerline.llm.shared import keyed, small_side, stored
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -106,6 +106,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
 
 
 def drop_leaking(docs: DataFrame, items: DataFrame, **kw) -> DataFrame:
-    """The documents that hold no test item, with their columns unchanged."""
-    leaking = find_leaks(docs, items, **kw).select("doc_id").distinct()
-    return docs.join(leaking, "doc_id", "left_anti").select(docs.columns)
+    """The documents that hold no test item, with their columns unchanged.
+
+    Every row is judged by its own text, whether it has an id or not.
+    """
+    rows = keyed(docs, kw.get("text", "text"))
+    leaking = find_leaks(rows, items, **{**kw, "doc_id": "_key"}).select("_key").distinct()
+    return rows.join(leaking, "_key", "left_anti").select(docs.columns)

@@ -34,11 +34,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
 
 
-def find_secrets(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def find_secrets(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Secrets of ``docs`` by a forest fitted on the example findings."""
     words = secrets.read_words(vocabulary("word_bpe_49k.json"))
     model = secrets.train(secrets.example_findings(spark, words), words)
-    return secrets.scan(docs, words, model)
+    return secrets.scan(docs, words, model, id_col)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -268,21 +268,22 @@ def scan(docs: DataFrame, words: list[str], model: RandomForestClassificationMod
             .where(F.col("probability") >= min_probability))
 
 
-def redact(docs: DataFrame, secrets: DataFrame, mask: str = "[SECRET]") -> DataFrame:
+def redact(docs: DataFrame, secrets: DataFrame, mask: str = "[SECRET]", id_col: str = "doc_id") -> DataFrame:
     """Documents with every found secret replaced, other columns unchanged.
 
     A secret is masked wherever the document repeats it, a short one only
     where no letter or digit touches it, so that longer words stay whole.
+    Both tables have ``id_col``; rows where it is null stay as they are.
     ``n_chars``, where there is one, follows the new text.
     """
     # The distinct secrets of one document, longest first, so that none is cut
     # by a shorter one inside it.
-    values = secrets.groupBy("doc_id").agg(F.expr(
+    values = secrets.groupBy(id_col).agg(F.expr(
         "transform(sort_array(collect_set(struct(char_length(value) AS n, value)), false), v -> v.value)").alias("_found"))
     alone = r"concat('(?<![A-Za-z0-9])\\Q', replace(v, '\\E', '\\E\\\\E\\Q'), '\\E(?![A-Za-z0-9])')"
     clean = F.expr(f"CASE WHEN _found IS NULL THEN text ELSE aggregate(_found, text, (t, v) ->"
                    f" if(char_length(v) < {SHORT}, regexp_replace(t, {alone}, '{mask}'), replace(t, v, '{mask}'))) END")
-    joined = docs.join(values, "doc_id", "left").withColumn("text", clean)
+    joined = docs.join(values, id_col, "left").withColumn("text", clean)
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.expr("if(_found IS NULL, n_chars, char_length(text))"))
     return joined.select(docs.columns)

@@ -28,6 +28,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def keyed(df: DataFrame, text: str = "text") -> DataFrame:
+    """``df`` with ``_key``, a hash of each row's text.
+
+    Findings that depend on the text alone are joined back on it, so rows
+    without an id or with a repeated one get theirs too.
+    """
+    return df.withColumn("_key", F.xxhash64(F.col(text)))
+
+
 def small_side(df: DataFrame, rows: int) -> DataFrame:
     """Mark ``df`` for broadcast when its counted rows are within the bound."""
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df

@@ -15,6 +15,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerline.llm import (decontamination, page_text, pieces, quality_rules, repeats, secrets, sharding, simhash,
                             token_files, warc)
 
@@ -266,6 +267,17 @@ def test_secrets_are_found_in_every_form(spark):
     assert secrets.scan(none, words, model).count() == 0
 
 
+def test_rows_without_an_id_are_cleaned_too(spark, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", VOCABULARIES)
+    # The credential is made up for this test.
+    texts = ['x token = "0f3a9c77be12d4e8a6b5c4d3e2f1a0b9" y', prose(3, 60), prose(4, 60)]
+    rows = spark.createDataFrame([(None, t) for t in texts], "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, texts[1])], "item_id bigint, text string")
+    kept = decontamination.drop_leaking(rows, items)
+    assert {r.text for r in kept.collect()} == {texts[0], texts[2]}
+    assert {r.text for r in corpus_pipeline.redact_secrets(spark, kept, "").collect()} == {'x token = "[SECRET]" y', texts[2]}
+
+
 def test_short_secrets_leave_longer_words_whole(spark):
     one = spark.createDataFrame([(1, "password=ma.n1 ma.n12 (ma.n1)")], "doc_id bigint, text string")
     found = spark.createDataFrame([(1, 9, "ma.n1")], "doc_id bigint, start bigint, value string")
