@@ -170,7 +170,7 @@ def near_links(classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     is connected, never all pairs of a group.
     """
     blocks = max_bits + 1
-    width = -(-64 // blocks)
+    edges = [k * 64 // blocks for k in range(blocks + 1)]  # some blocks are a bit wider
     kind = classes.schema["first_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,8 +197,8 @@ def near_links(classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         yield pa.RecordBatch.from_arrays([x.combine_chunks() if isinstance(x, pa.ChunkedArray) else x
                                           for x in (take(a), take(b))], ["a", "b"])
 
-    keys = [f"struct({k} AS block, shiftrightunsigned(shiftleft(fp, {min(k * width, 63)}), {64 - width}) AS v)"
-            for k in range(blocks) if k * width < 64]
+    keys = [f"struct({k} AS block, {f'shiftrightunsigned(shiftleft(fp, {a}), {64 - b + a})' if b > a else '0L'} AS v)"
+            for k, (a, b) in enumerate(zip(edges, edges[1:]))]
     return (classes.selectExpr("fp", "first_id", f"explode(array({', '.join(keys)})) AS k")
             .selectExpr("xxhash64(k.block, k.v) AS key", "fp", "first_id")
             .repartition("key").sortWithinPartitions("key", "fp").mapInArrow(run, f"a {kind}, b {kind}"))

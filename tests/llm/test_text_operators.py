@@ -77,6 +77,19 @@ def test_near_duplicates_match_brute_force(docs):
     assert sorted(r.doc_id for r in kept.where("doc_id IS NOT NULL").collect()) == sorted(set(ids.tolist()))
 
 
+@pytest.mark.parametrize("bits", [0, 3, 8, 11])
+def test_links_of_any_radius_match_brute_force(spark, bits):
+    r = np.random.default_rng(bits)
+    # Pairs whose differing bits are spread evenly over the fingerprint.
+    one = r.integers(0, 2**63, 100, dtype=np.uint64)
+    spread = sum(1 << (k * 64 // max(bits, 1)) for k in range(bits))
+    values = np.unique(np.concatenate([one, one ^ np.uint64(spread)]))
+    near = np.bitwise_count(values[:, None] ^ values[None, :]) <= bits
+    rows = spark.createDataFrame([(int(v), k) for k, v in enumerate(values.view(np.int64))], "fp bigint, first_id bigint")
+    got = {(min(x), max(x)) for x in simhash.near_links(rows, bits).collect()}
+    assert got == {(a, b) for a, b in zip(*map(np.ndarray.tolist, np.nonzero(near))) if a < b}
+
+
 def test_tree_links_connect_dense_clouds():
     r = np.random.default_rng(5)
     centre = r.integers(0, 2**63, 4, dtype=np.uint64)
