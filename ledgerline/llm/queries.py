@@ -1,8 +1,8 @@
 """Named text-corpus jobs over a folder of tables.
 
 Each function takes a session and a folder that holds ``documents.parquet``,
-``benchmark.parquet`` and ``pages.parquet``, and applies one operator to a
-whole table.  Vocabulary files are read from the folder that the environment
+``benchmark.parquet``, ``pages.parquet`` and ``embeddings.parquet``, and applies
+one operator to a whole table.  Vocabulary files are read from the folder that the environment
 variable TOKENIZER_DIR names.
 """
 
@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (decontamination, page_text, pieces, quality_rules, repeats, secrets, sharding, simhash,
-                            token_files, warc)
+from ledgerline.llm import (clusters, decontamination, languages, page_text, pieces, quality_rules, repeats, secrets,
+                            sharding, simhash, token_files, warc)
 from ledgerline.llm.shared import stored, work_dir
 from ledgerline.sources.tables import table_path
 
@@ -92,3 +92,20 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "tokens")
     token_files.write_files(read(spark, folder, "documents"), path, vocabulary("byte_bpe_50k.json"))
     return token_files.index_files(spark, path)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them.
+
+    The documents of the other third, chosen by the checksum of their id, are
+    ``held_out``: their languages can judge the predictions.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    docs = read(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    names, profiles = languages.learn(docs.where(~F.col("held_out")))
+    return languages.predict(docs.drop("lang"), names, profiles)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen clusters of the embeddings."""
+    return clusters.cluster(read(spark, folder, "embeddings"))
