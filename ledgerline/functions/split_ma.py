@@ -1,4 +1,4 @@
-"""Split moving average as linear Spark column expressions.
+"""Weights of the split moving average.
 
 For an even length n with h = n/2, on row r of a series (rows numbered
 1, 2, ... by ascending increment) with prices p:
@@ -9,9 +9,7 @@ It is a difference of sums; nothing is divided.  On warm-up rows (r < n)
 the indicator replays the series' prefixes: it concatenates
 p1; p1 p2; ...; p1 ... pr (r(r+1)/2 values) and, when that sequence holds
 more than n values, applies the formula to its last n values; otherwise the
-value is 0.  Either way the result is a fixed linear combination of the
-current price and the prices 1 .. n-1 rows back, so it needs only ``lag``
-over a window ordered by the row number and a ``CASE`` on that number.
+value is 0.  So a warm-up value is a fixed combination of the first r prices.
 
 Prices enter as exact integers (cents), so sums never round and signs never
 flip; null or NaN prices count as 0.
@@ -19,10 +17,7 @@ flip; null or NaN prices count as 0.
 
 from __future__ import annotations
 
-from typing import Callable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from typing import Sequence
 
 from ledgerline.functions.systems import check_length
 
@@ -47,52 +42,22 @@ def replay_weights(n: int, r: int) -> dict[int, int]:
     return {k: w for k, w in weights.items() if w != 0}
 
 
-def full_weights(n: int) -> dict[int, int]:
-    """Weights of a full-window value of length ``n`` keyed by rows back."""
-    h = n // 2
-    return {k: (1 if k < h else -1) for k in range(n)}
-
-
-def _sum_sql(terms: list[str]) -> str:
-    return " + ".join(terms) if terms else "CAST(0 AS BIGINT)"
-
+def warmup_sql(lengths: Sequence[int], row_number: str, prices: str, warmup: str = "replay") -> str:
+    """SQL of the warm-up values of all ``lengths`` as one array, in their order.
 
-def warmup_table(n: int) -> list[list[int]]:
-    """Replay weights of length ``n`` for rows r = 1 .. n-1: row r-1 of the
-    table holds the weight of the price k rows back at index k."""
-    table = []
-    for r in range(1, n):
-        weights = replay_weights(n, r)
-        table.append([weights.get(k, 0) for k in range(n)])
-    return table
-
-
-def divisor_sql(n: int, row_number: str, back: Callable[[int], str],
-                warmup: str = "replay") -> str:
-    """SQL expression of d_n in price cents.
-
-    ``row_number`` names the 1-based position r of the row in its series and
-    ``back(k)`` is SQL for the price k rows back (k = 0 is the row's own
-    price; it must already be 0 where the price is null or NaN).  Full
-    windows are a fixed sum; warm-up rows look their weights up in a small
-    literal table indexed by r.
+    ``row_number`` names the row's number in its series and ``prices`` the
+    array of the series' prices up to it.  The weights of all lengths and rows
+    stand in one literal.  An entry is undefined on rows that have a full window.
     """
-    check_length(n)
     if warmup not in WARMUP_MODES:
         raise ValueError(f"warmup must be one of {WARMUP_MODES}, got {warmup!r}")
-    full = _sum_sql([f"{'' if w > 0 else '-'}{back(k)}"
-                     for k, w in sorted(full_weights(n).items())])
     if warmup == "zero":
-        early = "CAST(0 AS BIGINT)"
-    else:
-        rows = ", ".join("array(" + ", ".join(str(w) for w in row) + ")"
-                         for row in warmup_table(n))
-        weights = f"element_at(array({rows}), CAST({row_number} AS INT))"
-        early = _sum_sql([f"element_at({weights}, {k + 1}) * {back(k)}" for k in range(n)])
-    return f"CASE WHEN {row_number} >= {n} THEN {full} ELSE {early} END"
-
-
-def divisor_expr(n: int, row_number: str, back: Callable[[int], str],
-                 warmup: str = "replay") -> Column:
-    """Column of d_n in cents; see ``divisor_sql``."""
-    return F.expr(divisor_sql(n, row_number, back, warmup))
+        return "array(" + ", ".join(["0L"] * len(lengths)) + ")"
+
+    def weights(n: int, r: int) -> str:
+        by_age = replay_weights(check_length(n), r) if r < n else {}
+        return "array(" + ", ".join(f"{by_age.get(r - i, 0)}L" for i in range(1, r + 1)) + ")"
+
+    rows = ", ".join("array(" + ", ".join(weights(n, r) for n in lengths) + ")" for r in range(1, max(lengths)))
+    return (f"transform(get(array({rows}), CAST({row_number} AS INT) - 1),"
+            f" w -> aggregate(zip_with(w, {prices}, (a, b) -> a * b), 0L, (s, x) -> s + x))")

@@ -27,7 +27,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.split_ma import divisor_expr
+from ledgerline.functions.split_ma import warmup_sql
 from ledgerline.functions.systems import DIVISOR_LENGTHS, check_length, divisor_column
 
 DEFAULT_BUCKET_BITS = 16
@@ -73,22 +73,29 @@ def number_series(quotes: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) ->
     return number_distinct(distinct_quotes(quotes, bucket_bits))
 
 
+def flag_conflicts(d: DataFrame) -> DataFrame:
+    """Add ``reason``: 'conflicting_repeat' on every row of a (symbol,
+    increment) pair that carries two different rows, else null.  ``d`` is a
+    result of ``distinct_quotes``, whose shuffle the check reuses."""
+    versions = F.count(F.lit(1)).over(Window.partitionBy("symbol", "bucket", "increment"))
+    return d.withColumn("reason", F.when(versions > 1, F.lit("conflicting_repeat")))
+
+
 def number_distinct(d: DataFrame) -> DataFrame:
-    """``number_series`` for rows already made distinct by
-    ``distinct_quotes`` (one row per symbol and increment)."""
+    """``number_series`` for rows already made distinct by ``distinct_quotes``.
+
+    Rows with a ``reason`` from ``flag_conflicts`` are kept but not counted."""
+    usable = F.col("reason").isNull() if "reason" in d.columns else F.lit(True)
     d = d.withColumn("traded", traded_flag(F.col("price")))
     d = d.withColumn("cents", price_cents(F.col("price")))
-    traded_int = F.col("traded").cast("long")
+    row, traded = usable.cast("long"), (usable & F.col("traded")).cast("long")
 
-    local = Window.partitionBy("symbol", "bucket").orderBy("increment")
-    numbered = d.select(
-        "*",
-        F.row_number().over(local).alias("rn"),
-        F.sum(traded_int).over(local.rowsBetween(Window.unboundedPreceding, 0)).alias("tn"),
-    )
+    local = Window.partitionBy("symbol", "bucket").orderBy("increment").rowsBetween(
+        Window.unboundedPreceding, 0)
+    numbered = d.select("*", F.sum(row).over(local).alias("rn"), F.sum(traded).over(local).alias("tn"))
 
     counts = d.groupBy("symbol", "bucket").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum(traded_int).alias("n_traded"))
+        F.sum(row).alias("n_rows"), F.sum(traded).alias("n_traded"))
     before = Window.partitionBy("symbol").orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -100,6 +107,7 @@ def number_distinct(d: DataFrame) -> DataFrame:
         "symbol", "increment", "price", "zero", "traded", "cents",
         (F.col("row_offset") + F.col("rn")).alias("r"),
         (F.col("traded_offset") + F.col("tn")).alias("t"),
+        *(["reason"] if "reason" in d.columns else []),
     )
 
 
@@ -133,40 +141,28 @@ def with_divisors(numbered: DataFrame, lengths: Sequence[int] = DIVISOR_LENGTHS,
     """Add ``d{n}`` (split moving average of length n, in cents) for each
     length to the rows of ``number_series``; keeps every distinct row.
 
-    Rows from the ``max(lengths)``-th of each series on take full windows:
-    two sliding-frame sums per length over chunks with a halo.  The first
-    rows of each series (at most ``max(lengths) - 1`` per series) take the
-    replayed warm-up values in a separate small branch.
+    With T(r) the running total of a chunk, the newest n/2 prices less the n/2
+    before them are T(r) - 2 T(r - n/2) + T(r - n), so a row costs the same for
+    every length.  The first rows of a series, which lack a full window, take
+    their values from the series' first prices.
     """
     lengths = [check_length(n) for n in lengths]
     longest = max(lengths)
-    halo = longest - 1
-    x = with_halo(numbered, "r", chunk_rows, halo)
+    x = with_halo(numbered, "r", chunk_rows, longest - 1)
     x = x.repartition(partitions or expansion_partitions(x), "symbol", "part")
     w = Window.partitionBy("symbol", "part").orderBy("r")
-    sums = []
-    for n in lengths:
-        h = n // 2
-        sums.append(F.sum("cents").over(w.rowsBetween(1 - h, 0)).alias(f"front{n}"))
-        sums.append(F.sum("cents").over(w.rowsBetween(1 - n, -h)).alias(f"back{n}"))
-    full = (x.select("*", *sums)
-            .where((F.col("part") == F.col("chunk")) & (F.col("r") >= longest))
-            .select("symbol", "increment", "price", "zero", "traded", "cents", "r", "t",
-                    *[(F.col(f"front{n}") - F.col(f"back{n}")).alias(divisor_column(n))
-                      for n in lengths]))
-
-    first = numbered.where(F.col("r") < longest)
-    wf = Window.partitionBy("symbol").orderBy("r")
-    first = first.select("*", *[F.lag("cents", k).over(wf).alias(f"lag{k}")
-                                for k in range(1, halo + 1)])
-
-    def back(k: int) -> str:
-        return "cents" if k == 0 else f"coalesce(lag{k}, 0L)"
-
-    early = first.select("symbol", "increment", "price", "zero", "traded", "cents", "r", "t",
-                         *[divisor_expr(n, "r", back, warmup).alias(divisor_column(n))
-                           for n in lengths])
-    return full.unionByName(early)
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    early = F.col("r") < longest
+    x = x.select("*", F.sum("cents").over(so_far).alias("total"),
+                 F.collect_list(F.when(early, F.col("cents"))).over(so_far).alias("first_cents"))
+    ages = sorted({n // 2 for n in lengths} | set(lengths))
+    x = x.selectExpr(
+        "*", *[f"lag(total, {k}, 0L) OVER (PARTITION BY symbol, part ORDER BY r) AS total{k}" for k in ages],
+        f"if(r < {longest}, {warmup_sql(lengths, 'r', 'first_cents', warmup)}, null) AS early")
+    return x.where("part = chunk").selectExpr(
+        "symbol", "increment", "price", "zero", "traded", "cents", "r", "t",
+        *[f"if(r < {n}, early[{i}], total - 2 * total{n // 2} + total{n}) AS {divisor_column(n)}"
+          for i, n in enumerate(lengths)])
 
 
 def series_divisors(quotes: DataFrame, lengths: Sequence[int] = DIVISOR_LENGTHS,
@@ -204,10 +200,9 @@ def trading_rows(divisors: DataFrame, carry: Sequence[str],
     tr = divisors.where(F.col("traded"))
     x = with_halo(tr, "t", chunk_rows, back=1, ahead=1)
     x = x.repartition(partitions or expansion_partitions(x), "symbol", "part")
-    w = Window.partitionBy("symbol", "part").orderBy("t")
-    extra = [F.lag(c, 1).over(w).alias(f"prev_{c}") for c in carry]
-    extra.append(F.lead("cents", 1).over(w).alias("next_cents"))
-    return x.select("*", *extra).where(F.col("part") == F.col("chunk")).drop("chunk")
+    w = "OVER (PARTITION BY symbol, part ORDER BY t)"
+    return x.selectExpr("*", *[f"lag({c}) {w} AS prev_{c}" for c in carry],
+                        f"lead(cents) {w} AS next_cents").where("part = chunk").drop("chunk")
 
 
 def divisor_table(quotes: DataFrame, warmup: str = "replay", **kw) -> DataFrame:
@@ -231,13 +226,38 @@ def split_ma(quotes: DataFrame, n: int = 10, warmup: str = "replay", **kw) -> Da
 def ordered_preview(quotes: DataFrame, k: int = 20, warmup: str = "replay", **kw) -> DataFrame:
     """The first ``k`` rows of the divisor table in (symbol, increment) order.
 
-    The first k distinct rows in that order are found with a distributed
-    top-k over the whole table; each one's divisors depend only on earlier
-    rows of its own symbol, which are among those k rows too, so the
-    indicators are computed on the k rows alone."""
+    The ``k``-th pair bounds them, so only rows up to it are read again and
+    de-duplicated.  Their divisors depend on earlier rows of their own symbol,
+    which are among the ``k`` rows too."""
     if k < 0:
         raise ValueError("k must be non-negative")
-    d = quotes.select("symbol", "increment", "price", "zero").dropDuplicates(
-        ["symbol", "increment"])
-    head = d.orderBy("symbol", "increment").limit(int(k))
+    pairs = first_pairs(quotes, int(k))
+    if not pairs:
+        return divisor_table(quotes.where(F.lit(False)), warmup, **kw)
+    symbol = F.lit(pairs[-1][0]).cast("string")
+    head = quotes.where((F.col("symbol").isNull() | (F.col("symbol") <= symbol)) & (_pair() <= _pair(pairs[-1])))
+    head = head.select("symbol", "increment", "price", "zero").dropDuplicates(["symbol", "increment"])
     return divisor_table(head, warmup, **kw).orderBy("symbol", "increment")
+
+
+def _pair(values: tuple | None = None) -> Column:
+    """The row's (symbol, increment), or the given one, as a value that sorts nulls first."""
+    symbol, increment = (F.col("symbol"), F.col("increment")) if values is None else map(F.lit, values)
+    return F.struct(symbol.cast("string").alias("symbol"), increment.cast("long").alias("increment"))
+
+
+def first_pairs(quotes: DataFrame, k: int) -> list[tuple]:
+    """The ``k`` smallest distinct (symbol, increment) pairs.
+
+    Every task keeps its smallest rows and no more than ``k`` rows move.  Copies
+    of a row can take the place of others; then the search goes on behind the
+    last pair found, which is rarely needed more than once."""
+    found: list[tuple] = []
+    rest = quotes.select("symbol", "increment")
+    while len(found) < k:
+        rows = rest.orderBy("symbol", "increment").limit(k - len(found)).collect()
+        if not rows:
+            break
+        found += dict.fromkeys(map(tuple, rows))
+        rest = quotes.select("symbol", "increment").where(_pair() > _pair(found[-1]))
+    return found

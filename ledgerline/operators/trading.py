@@ -29,8 +29,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.systems import (
     System, default_signals, default_systems, divisor_column, make_system)
 from ledgerline.operators.series import (
-    DEFAULT_BUCKET_BITS, DEFAULT_CHUNK_ROWS, PRICE_SCALE, from_cents, number_distinct,
-    series_divisors, trading_rows)
+    DEFAULT_BUCKET_BITS, DEFAULT_CHUNK_ROWS, PRICE_SCALE, from_cents, series_divisors, trading_rows)
 
 STATS_COLUMNS = ("symbol", "system", "position_price", "last_position", "win_count",
                  "loss_count", "tie_count", "grand_total")
@@ -199,13 +198,11 @@ def backtest(quotes: DataFrame, signals: Sequence[System] | None = None,
     return stats_from_chunks(resolve_chunks(chunk_partials(change_rows(rows))), signals)
 
 
-def backtest_distinct(distinct: DataFrame, signals: Sequence[System] | None = None,
+def backtest_numbered(numbered: DataFrame, signals: Sequence[System] | None = None,
                       warmup: str = "replay", chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """``backtest`` over rows already screened and made distinct by
-    ``series.distinct_quotes``."""
+    """``backtest`` over rows already screened and numbered by ``series.number_distinct``."""
     signals = check_signals(default_signals() if signals is None else signals)
-    rows = signal_rows(None, signals, warmup, chunk_rows=chunk_rows,
-                       numbered=number_distinct(distinct))
+    rows = signal_rows(None, signals, warmup, chunk_rows=chunk_rows, numbered=numbered)
     return stats_from_chunks(resolve_chunks(chunk_partials(change_rows(rows))), signals)
 
 
@@ -280,18 +277,24 @@ def position_changes(quotes: DataFrame, team_a: Sequence[int] = (2,),
 
 
 def ledger_rows(quotes: DataFrame, signals: Sequence[System], **kw) -> DataFrame:
-    """Every trade of the given signals with its entry price resolved across
-    chunks: symbol, part, sid, t, increment, price, cents, prev_position,
-    position, entry_cents (null on the opening trade) and profit (cents)."""
+    """Every trade of the given signals with its entry price: symbol, part,
+    sid, t, increment, price, cents, prev_position, position, entry_cents (null
+    on the opening trade) and profit (cents).
+
+    A trade's entry is the trade before it.  Within a chunk that is a ``lag``;
+    the first trade of a chunk follows the last trade of an earlier one.  First
+    and last trades, two a chunk at most, therefore form a group of their own
+    for the second ``lag``, and all others stay with their chunk."""
     changes = change_rows(signal_rows(quotes, signals, **kw))
-    carried = resolve_chunks(chunk_partials(changes)).select("symbol", "part", "sid", "carried")
-    x = changes.join(carried, ["symbol", "part", "sid"], "left")
-    entry = F.coalesce(F.col("entry_cents"), F.col("carried"))
+    within = Window.partitionBy("symbol", "part", "sid").orderBy("t")
+    edge = F.col("entry_cents").isNull() | F.lead("t", 1).over(within).isNull()
+    x = changes.withColumn("group", F.when(edge, F.lit(-1)).otherwise(F.col("part")))
+    across = Window.partitionBy("symbol", "sid", "group").orderBy("t")
+    x = x.withColumn("entry_cents", F.coalesce(F.col("entry_cents"), F.lag("cents", 1).over(across)))
     profit = (F.when(F.col("prev_position") == 0, F.lit(0).cast("long"))
-              .otherwise(F.col("prev_position") * (F.col("cents") - entry)))
+              .otherwise(F.col("prev_position") * (F.col("cents") - F.col("entry_cents"))))
     return x.select("symbol", "part", "sid", "t", "increment", "price", "cents",
-                    "prev_position", "position", entry.alias("entry_cents"),
-                    profit.alias("profit"))
+                    "prev_position", "position", "entry_cents", profit.alias("profit"))
 
 
 def outcome_of(profit: Column) -> Column:

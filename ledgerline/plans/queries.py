@@ -123,8 +123,7 @@ def quote_validation(spark: SparkSession, folder: str) -> DataFrame:
 def quote_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quote rows a backtest job sets aside: a null key, or one of two
     different rows carrying the same (symbol, increment)."""
-    _, rejected = jobs.screen_quotes(jobs.read_quotes_fixed(spark, tables.table_path(folder, "quotes")))
-    return rejected
+    return jobs.rejected_quotes(*jobs.screen_quotes(jobs.read_quotes_fixed(spark, tables.table_path(folder, "quotes"))))
 
 
 def system_spec_validation(spark: SparkSession, folder: str) -> DataFrame:
