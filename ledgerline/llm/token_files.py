@@ -10,12 +10,12 @@ one row a document with its blocks, and the code lengths in a table beside.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
-from itertools import chain
-from typing import Iterator
+from operator import attrgetter
+from typing import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,15 +25,20 @@ from ledgerline.llm.shared import stored
 BLOCK_IDS = 1024
 MAX_BITS = 18
 END_ID = 0
-_TEXT_AT_A_TIME = 2_000_000  # characters whose words are held at once
-_WORDS_KEPT = 600_000  # distinct words whose ids a worker remembers, about 120 MB
+_TEXT_AT_A_TIME = 32_000_000  # bytes of text whose distinct words are held at once
 
 # White space as the tokenizer's split pattern knows it.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Places where the tokenizer always splits: around words, which take one
 # space before them along, and between a letter and a full stop or comma.
 _WORD = re.compile(rf" ?[^\W\d_]+(?=[.,{_SPACE}]|\Z)| ?[^{_SPACE}]+"
                    rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+# The same places in texts without neighbouring white space, and where a full
+# stop or comma only follows a letter or digit: before each of these, and behind
+# a line feed.  Nearly all prose is like that, and then needs no pattern search.
+_CUT = "\0"
+_CUTS = {" ": _CUT + " ", "\n": f"{_CUT}\n{_CUT}", ".": _CUT + ".", ",": _CUT + ","}
+_UNEVEN = r"[^\pL\pN][.,]|[\s\x0b\x{85}\pZ][\s\x0b\x{85}\pZ]|\x00|^[.,]"
 
 
 def _byte_letters() -> dict[int, str]:
@@ -60,47 +65,62 @@ class WordEncoder:
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
-        size = self.tokenizer.get_vocab_size()
-        self.width = id_width(size)
-        self.packed = [i.to_bytes(self.width, "little") for i in range(size)]
-        self.words: dict[str, bytes] = {}
-
-    def _letters(self, word: str) -> bytes:
-        """Ids of one run of letters with at most one space before it."""
-        spelled = (word.replace(" ", "Ġ") if word.isascii()
-                   else word.encode().decode("latin-1").translate(_LETTERS))
-        return b"".join([self.packed[t.id] for t in self.model.tokenize(spelled)])
-
-    def learn(self, words: set[str]) -> None:
-        other = []
+        self.width = id_width(self.tokenizer.get_vocab_size())
+        # Names of added tokens are found before a text is split into words.
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def _ids(self, lists: Iterable[list[int]]) -> list[bytes]:
+        """Each list of ids, ``width`` bytes an id."""
+        flat: list[int] = []
+        ends = [0]
+        for ids in lists:
+            flat.extend(ids)
+            ends.append(len(flat) * self.width)
+        data = np.array(flat, dtype=f"<u{self.width}").tobytes()
+        return [data[a:b] for a, b in zip(ends, ends[1:])]
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each of the distinct ``words``."""
+        letters, other = [], []
         for w in words:
-            body = w[1:] if w[0] == " " else w
-            if body.isalpha():
-                self.words[w] = self._letters(w)
-            else:
-                other.append(w)
-        found = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
-        self.words.update(zip(other, (b"".join([self.packed[i] for i in e.ids]) for e in found)))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text and the end id, ``width`` bytes each."""
-        split = [_WORD.findall(t) for t in texts]
-        new = set(chain.from_iterable(split)).difference(self.words)
-        if len(self.words) + len(new) > _WORDS_KEPT:
-            self.words.clear()
-            new = set(chain.from_iterable(split))
-        self.learn(new)
-        find = self.words.__getitem__
-        end = self.packed[END_ID]
-        return [b"".join(map(find, words)) + end for words in split]
-
-
-@lru_cache(maxsize=1)
-def worker_encoder(tokenizer: str) -> WordEncoder:
-    """The encoder of this Python worker, kept with its words from task to task."""
-    return WordEncoder(tokenizer)
+            (letters if (w[1:] if w[:1] == " " else w).isalpha() else other).append(w)
+        # Runs of letters go straight to the model, spelled as it spells bytes.
+        spelled = "\n".join(letters).encode().decode("latin-1").translate(_LETTERS).split(_LETTERS[10]) if letters else []
+        number = attrgetter("id")
+        ids = dict(zip(letters, self._ids([*map(number, self.model.tokenize(w))] for w in spelled)))
+        ids.update(zip(other, self._ids(e.ids for e in self.tokenizer.encode_batch_fast(other, add_special_tokens=False))))
+        return [ids[w] for w in words]
+
+    def split(self, texts: pa.StringArray) -> pa.ListArray:
+        """Words of each text; one that names an added token stays whole."""
+        uneven = pc.match_substring_regex(texts, _UNEVEN)
+        for name in self.added:
+            uneven = pc.or_(uneven, pc.match_substring(texts, name))
+        even = texts.filter(pc.invert(uneven))
+        for mark, cut in _CUTS.items():
+            even = pc.replace_substring(even, mark, cut)
+        even = pc.split_pattern(even, _CUT)
+        if len(even) == len(texts):
+            return even
+        rest = [[t] if any(name in t for name in self.added) else _WORD.findall(t) for t in texts.filter(uneven).to_pylist()]
+        place = np.argsort(np.argsort(uneven.to_numpy(zero_copy_only=False), kind="stable"), kind="stable")
+        return pa.concat_arrays([even, pa.array(rest, pa.list_(pa.string()))]).take(pa.array(place))
+
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, pa.BinaryArray]:
+        """Number of ids of each text with the end id, and the ids, ``width`` bytes each."""
+        split = self.split(texts)
+        words = split.flatten().dictionary_encode()
+        known = pa.array(self.encode_words(words.dictionary.to_pylist()), pa.binary()).take(words.indices)
+        ends = np.frombuffer(known.buffers()[1], dtype=np.int32)[:len(known) + 1] if len(known) else np.zeros(1, np.int32)
+        ids = np.frombuffer(known.buffers()[2] or b"", dtype=f"<u{self.width}")[:ends[-1] // self.width] if len(known) else []
+        sizes = split.value_lengths().to_numpy()
+        ends = ends[np.cumsum(sizes)] // self.width
+        closed = np.insert(np.asarray(ids, dtype=f"<u{self.width}"), ends, END_ID)
+        ends = ends + np.arange(1, len(ends) + 1)
+        offsets = np.concatenate([[0], ends]).astype(np.int32) * self.width
+        return np.diff(ends, prepend=0), pa.Array.from_buffers(
+            pa.binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(closed)])
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -113,20 +133,17 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     shared = docs.sparkSession.sparkContext.broadcast(source)  # a vocabulary file of a few MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(shared.value)
+        encoder = WordEncoder(shared.value)
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
+            texts = batch.column(1).fill_null("")
+            sizes = np.cumsum(pc.binary_length(texts).to_numpy())
             at = 0
             while at < len(texts):
-                size, end = 0, at
-                while end < len(texts) and size <= _TEXT_AT_A_TIME:
-                    size += len(texts[end])
-                    end += 1
-                ids = encoder.encode(texts[at:end])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, end - at), pa.array([len(x) // encoder.width for x in ids], pa.int64()),
-                     pa.array(ids, pa.binary())],
-                    ["id", "n_tokens", "ids"])
+                before = sizes[at - 1] if at else 0
+                end = max(at + 1, int(np.searchsorted(sizes, before + _TEXT_AT_A_TIME)))
+                counts, ids = encoder.encode(texts.slice(at, end - at))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, end - at), pa.array(counts, pa.int64()), ids],
+                                                 ["id", "n_tokens", "ids"])
                 at = end
 
     kind = docs.schema[id_col].dataType.simpleString()
@@ -257,8 +274,9 @@ def write_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:
                  pa.array([d[1] for d in done], pa.list_(pa.int64()))], ["doc_id", "n_tokens", "data", "blocks"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    packed = encoded.mapInArrow(run, f"doc_id {kind}, n_tokens bigint, data binary, blocks array<bigint>")
-    (packed.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # Dealt out before packing, since the ranges are found by running the plan a first time.
+    (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+     .mapInArrow(run, f"doc_id {kind}, n_tokens bigint, data binary, blocks array<bigint>")
      .withColumn("part", F.spark_partition_id()).write.parquet(f"{path}/ids"))
 
 
