@@ -14,12 +14,14 @@ Ids are those of the model's own library for the whole text.
 from __future__ import annotations
 
 import re
+import zlib
 from functools import lru_cache
 from itertools import chain
 from typing import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +32,11 @@ MARK = "▁"  # stands for a space; it begins every word
 _WORD = re.compile(rf"{MARK}*[^\W\d_]+(?=[.,\n{MARK}]|\Z)|\n|{MARK}*[^{MARK}\n]+|{MARK}+")
 _PLAIN_WORD = re.compile(rf"\n|{MARK}*[^{MARK}\n]+|{MARK}+")
 _CROSSING = re.compile(r"[^\W\d_][.,]")
-_TEXT_AT_A_TIME = 2_000_000  # characters whose words are held at once
-# Distinct words whose ids a worker remembers, and pairs of pieces: about 200 MB.
-_WORDS_KEPT = 600_000
-_PAIRS_KEPT = 500_000
+_TEXT_AT_A_TIME = 2_000_000  # bytes of text whose words are held at once
+# Distinct words whose ids a task remembers, about 100 MB, and pairs of pieces
+# that a worker does, about 25 MB.
+_WORDS_KEPT = 400_000
+_PAIRS_KEPT = 250_000
 
 
 class PieceModel:
@@ -145,7 +148,7 @@ class PieceModel:
 
 @lru_cache(maxsize=1)
 def worker_model(model: bytes) -> PieceModel:
-    """The model of this Python worker, kept with its words from task to task."""
+    """The model of this Python worker, kept from task to task without its words."""
     return PieceModel(model)
 
 
@@ -155,17 +158,21 @@ def _model_bytes(docs: DataFrame, path: str):
         return docs.sparkSession.sparkContext.broadcast(f.read())
 
 
-def _portions(texts: list[str]) -> Iterator[list[str]]:
-    part: list[str] = []
-    size = 0
-    for t in texts:
-        part.append(t)
-        size += len(t)
-        if size > _TEXT_AT_A_TIME:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
+def _encoded(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+    """Ids of documents and of their texts, a bounded size of text at a time."""
+    try:
+        for batch in batches:
+            ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy())
+            at = 0
+            while at < len(ends):
+                before = ends[at - 1] if at else 0
+                end = max(at + 1, int(np.searchsorted(ends, before + _TEXT_AT_A_TIME)))
+                part = batch.slice(at, end - at)
+                yield part.column(0), model.encode([t or "" for t in part.column(1).to_pylist()])
+                at = end
+    finally:
+        # Workers outlive their tasks and would hold the words while idle.
+        model.words = {}
 
 
 def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -173,12 +180,8 @@ def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text: str =
     model_bytes = _model_bytes(docs, model_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = worker_model(model_bytes.value)
-        for batch in batches:
-            at = 0
-            for part in _portions([t or "" for t in batch.column(1).to_pylist()]):
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(part)), model.encode(part)], ["id", "ids"])
-                at += len(part)
+        for part in _encoded(worker_model(model_bytes.value), batches):
+            yield pa.RecordBatch.from_arrays(list(part), ["id", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
@@ -210,8 +213,17 @@ def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
 
     Returns ``doc_id``, ``n_tokens``, ``ids`` and ``text_crc32``, the unsigned
     CRC-32 of the decoded text in UTF-8.  It equals the document's own unless
-    the text holds the mark character, which decodes to a space.
+    the text holds the mark character, which decodes to a space.  Both ways run
+    in one pass, so a task needs one Python worker and one model.
     """
-    return decode(encode(docs, model_path), model_path).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
+    model_bytes = _model_bytes(docs, model_path)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = worker_model(model_bytes.value)
+        for doc, ids in _encoded(model, batches):
+            sums = [zlib.crc32(t.encode()) for t in model.decode(ids)]
+            yield pa.RecordBatch.from_arrays([doc, ids.value_lengths().cast(pa.int64()), ids, pa.array(sums, pa.int64())],
+                                             ["doc_id", "n_tokens", "ids", "text_crc32"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_tokens bigint, ids array<int>, text_crc32 bigint")
