@@ -10,7 +10,7 @@ exact shingle containment.  All steps are joins and aggregations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.shared import keyed, small_side, stored
@@ -20,7 +20,8 @@ MIN_CONTAINMENT = 0.8
 
 # (largest number of distinct shingles in the class, hash functions, matches
 # needed).  At a containment of 0.8 a document misses the needed matches with
-# a probability below 1e-8; the smallest class keeps every shingle and needs one.
+# a probability below 1e-8.  Items of the smallest class are looked up by their
+# rarest shingles, one more than a document may lack, so one match is needed.
 SIZE_CLASSES = ((32, None, 1), (256, 32, 10), (1 << 31, 64, 26))
 
 
@@ -48,19 +49,24 @@ def shingle_rows(docs: DataFrame, id_col: str, text: str, hashed: bool) -> DataF
     return rows.selectExpr("id", "explode_outer(array_distinct(shingles)) AS shingle")
 
 
-def signatures(items: DataFrame) -> DataFrame:
+def signatures(items: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """MinHash signature of every item by size class.
 
     ``items`` holds ``id`` and hashed ``shingle`` rows.  Returns ``item``,
-    ``shingle`` and ``needed``: the item's shingles that are smallest under
-    one of its class's hash functions.
+    ``shingle``, ``weight`` and ``needed``: the item's shingles that are smallest
+    under one of its class's hash functions, and for the smallest class those
+    that fewest items hold.  A stock phrase of many items is therefore no
+    candidate, unless an item has little else.
     """
+    holders = items.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
+    rarest = Window.partitionBy("id").orderBy("holders", "shingle")
     sized = items.join(items.groupBy("id").agg(F.count("shingle").alias("n")), "id")
     parts, low = [], 0
     for high, functions, needed in SIZE_CLASSES:
         part = sized.where(f"n > {low} AND n <= {high}")
         if functions is None:
-            chosen = part.selectExpr("id AS item", "shingle")
+            chosen = (part.join(holders, "shingle").withColumn("rank", F.row_number().over(rarest))
+                      .where(f"rank <= floor((1 - {min_containment}D) * n + 1e-9D) + 1").selectExpr("id AS item", "shingle"))
         else:
             chosen = (part.selectExpr("id", "shingle", f"explode(sequence(1, {functions})) AS f")
                       .groupBy("id", "f").agg(F.expr("min_by(shingle, xxhash64(shingle, f))").alias("shingle"))
@@ -85,7 +91,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
     its texts together.  Other columns are not read.
     """
     hashed = stored(shingle_rows(items, item_id, text, True).where("shingle IS NOT NULL").distinct(), "items")
-    sig = stored(signatures(hashed), "signatures")
+    sig = stored(signatures(hashed, min_containment), "signatures")
     candidates = stored(
         shingle_rows(docs, doc_id, text, True)
         .join(small_side(sig, sig.count()), "shingle")
@@ -110,6 +116,6 @@ def drop_leaking(docs: DataFrame, items: DataFrame, **kw) -> DataFrame:
 
     Every row is judged by its own text, whether it has an id or not.
     """
-    rows = keyed(docs, kw.get("text", "text"))
-    leaking = find_leaks(rows, items, **{**kw, "doc_id": "_key"}).select("_key").distinct()
-    return rows.join(leaking, "_key", "left_anti").select(docs.columns)
+    rows, key = keyed(docs, kw.get("text", "text"))
+    leaking = find_leaks(rows, items, **{**kw, "doc_id": key}).select(key).distinct()
+    return rows.join(leaking, key, "left_anti").select(docs.columns)

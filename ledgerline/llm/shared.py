@@ -28,13 +28,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def keyed(df: DataFrame, text: str = "text") -> DataFrame:
-    """``df`` with ``_key``, a hash of each row's text.
+def keyed(df: DataFrame, text: str = "text") -> tuple[DataFrame, str]:
+    """``df`` with a hash of each row's text, and the name of that column.
 
     Findings that depend on the text alone are joined back on it, so rows
     without an id or with a repeated one get theirs too.
     """
-    return df.withColumn("_key", F.xxhash64(F.col(text)))
+    taken = {c.lower() for c in df.columns}
+    name = "_key"
+    while name in taken:
+        name += "_"
+    return df.withColumn(name, F.xxhash64(F.col(text))), name
 
 
 def small_side(df: DataFrame, rows: int) -> DataFrame:

@@ -7,9 +7,11 @@ import hashlib
 import os
 import random
 import string
+import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -119,6 +121,33 @@ def test_leaks(spark, docs):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_equal_a_search_of_all_pairs(spark):
+    # Made-up items and documents that share one phrase, some with parts of an item.
+    phrase = "which of the following is the best answer to it"
+    items = [f"{phrase} {prose(i, 12)}" for i in range(100)] + [phrase]
+    docs = [f"{prose(1000 + i, 30)} {phrase} " + " ".join(items[i % 101].split()[i % 7:]) * (i % 3 == 0) for i in range(200)]
+
+    def shingles(text):
+        words = text.split()
+        return {tuple(words[k:k + 5]) for k in range(len(words) - 4)}
+
+    held = [shingles(d) for d in docs]
+    want = {(d, i) for i, item in enumerate(items) for d, found in enumerate(held)
+            if len(shingles(item) & found) >= 0.8 * len(shingles(item))}
+    frames = [spark.createDataFrame(list(enumerate(texts)), f"{name} bigint, text string")
+              for texts, name in ((docs, "doc_id"), (items, "item_id"))]
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(*frames).collect()} == want and len(want) > 230
+
+
+def test_a_stock_phrase_makes_no_candidates(spark):
+    # Made-up items that share one phrase of nine words.
+    phrase = "which of the following is the best answer to"
+    rows = spark.createDataFrame([(i, f"{phrase} {prose(i, 25)}") for i in range(1000)], "item_id bigint, text string")
+    hashed = decontamination.shingle_rows(rows, "item_id", "text", True)
+    common = decontamination.shingle_rows(spark.createDataFrame([(1, phrase)], "id bigint, text string"), "id", "text", True)
+    assert decontamination.signatures(hashed).join(common, "shingle").count() == 0
+
+
 def test_shards(spark):
     rows = spark.createDataFrame([(i, prose(i, 20 + i % 9)) for i in range(3000)] + [(9999, None)], "doc_id bigint, text string")
     out = sharding.assign(rows, 8).collect()
@@ -184,6 +213,23 @@ def test_minimum_cut_is_cheapest():
         assert cost(page_text.cut(lean, edges)) == pytest.approx(best)
 
 
+@pytest.mark.parametrize("page", [
+    '<nav>Home About</nav><article class="post tag-cookies category-search">{}</article><footer>Imprint</footer>',
+    "<article><img alt=it's src=x>{}</article>", "<article><svg/>{}<svg><text>no</text></svg></article>",
+    '<article><a title="x>y" href=z></a>{}</article>', "<article><object data=x>{}</article>", "<main>{}<select><option>no</select></main>"])
+def test_articles_survive_ordinary_markup(page):
+    story = "This made-up sentence stands for the article and is long enough to be kept."
+    assert page_text.main_text(page.format(f"<p>{story}</p><p>{story}</p>"), page_text.PRIOR) == f"{story}\n{story}"
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>x", "<div class=nav>x", '<a x="', "<b><li>", "<i></p>", "<object>", "<!x", "<p>Word. "])
+def test_broken_pages_take_linear_time(part):
+    # One megabyte of broken markup; a method that rescans it takes minutes.
+    start = time.process_time()
+    page_text.main_text(part * (1_000_000 // len(part)), page_text.PRIOR)
+    assert time.process_time() - start < 15
+
+
 def test_pieces_match_the_library(docs):
     path = f"{VOCABULARIES}/piece_bpe_32k.model"
     library = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -191,6 +237,8 @@ def test_pieces_match_the_library(docs):
     for r in pieces.round_trip(docs, path).collect():
         assert r.ids == library.encode(texts[r.doc_id])
         assert r.text_crc32 == zlib.crc32(texts[r.doc_id].encode())
+    decoded = pieces.decode(pieces.encode(docs, path), path).collect()
+    assert sorted(r.text for r in decoded) == sorted(r.text or "" for r in docs.collect())
 
 
 def test_token_files(spark, docs, tmp_path):
@@ -205,6 +253,17 @@ def test_token_files(spark, docs, tmp_path):
         start += len(ids)
 
 
+def test_token_ids_of_odd_texts():
+    path = f"{VOCABULARIES}/byte_bpe_50k.json"
+    library, encoder = Tokenizer.from_file(path), token_files.WordEncoder(open(path, encoding="utf-8").read())
+    texts = ["", " ", "\n", "hello <|endoftext|> world", "a  b", "a   b\n\n\nc", "don't,'s .5 3.5 1,2 a.b ...", "\0a.", ".a", "_. x",
+             "a\x1c b\x85c", "a\n b", "Ⅷ. ²,x", "é　日本 \U0001f600 don't\r\n\n  x  ", prose(9, 300)]
+    counts, ids = encoder.encode(pa.array(texts))
+    for text, count, found in zip(texts, counts, ids.to_pylist(), strict=True):
+        want = library.encode(text, add_special_tokens=False).ids + [0]
+        assert np.frombuffer(found, dtype="<u2").tolist() == want and count == len(want)
+
+
 def check_passages(docs):
     texts = {r.doc_id: (r.text or "").encode().split() for r in docs.where("doc_id IS NOT NULL").collect()}
     places: dict = {}
