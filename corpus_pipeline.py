@@ -30,9 +30,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, their secrets masked."""
-    rows = keyed(docs)
-    found = stored(queries.find_secrets(spark, rows, "_key"), "secrets")
-    return secrets.redact(rows, found, id_col="_key").select(docs.columns)
+    rows, key = keyed(docs)
+    found = stored(queries.find_secrets(spark, rows, key), "secrets")
+    return secrets.redact(rows, found, id_col=key).select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
