@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.systems import System, default_signals, divisor_column
+from ledgerline.functions.systems import DIVISOR_LENGTHS, System, default_signals, divisor_column, make_system
 from ledgerline.operators import series, trading
 from ledgerline.operators.series import from_cents
+from ledgerline.session import work_dir
 
 
 def _signals(signals: Sequence[System] | None) -> list[System]:
@@ -197,6 +198,49 @@ def walk_forward_selection(quotes: DataFrame, block: int = 250,
         from_cents(F.get("p", F.col("sid"))).alias("block_profit"))
 
 
+def system_search(quotes: DataFrame, warmup: str = "replay", bucket_bits: int = series.DEFAULT_BUCKET_BITS,
+                  chunk_rows: int = series.DEFAULT_CHUNK_ROWS, most_steps: int = 100) -> DataFrame:
+    """Grow a system divisor by divisor on early prices and show what each
+    step earns on later ones.
+
+    The first half of each symbol's traded rows is early.  A step adds the
+    length to team A or B that earns most there, over all symbols; equal
+    profits go to team A, then to the smaller length.  The search ends when no
+    addition earns more.  All twenty additions of a step are traded in one
+    pass over the stored series, and one row for each comes back."""
+    spark = quotes.sparkSession
+    path = work_dir(spark, "numbered-quotes")
+    series.number_series(quotes, bucket_bits).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    half = (numbered.where("traded").groupBy("symbol").agg(F.floor(F.max("t") / 2).alias("half")))
+
+    def profits(systems: list[System]) -> dict[int, tuple[int, int]]:
+        rows = trading.signal_rows(None, systems, warmup, chunk_rows=chunk_rows, numbered=numbered)
+        changes = trading.change_rows(rows).join(half, "symbol").withColumn("late", F.col("t") > F.col("half"))
+        partials = trading.resolve_chunks(trading.chunk_partials(changes, "late"), "late")
+        earned = F.col("total") + F.coalesce("pending_profit", F.lit(0))
+        return {r.sid: (r.early, r.late) for r in partials.groupBy("sid").agg(
+            F.sum(F.when(~F.col("late"), earned).otherwise(0)).alias("early"),
+            F.sum(F.when(F.col("late"), earned).otherwise(0)).alias("late")).collect()}
+
+    team_a, team_b, best, steps = [], [], None, []
+    while len(steps) < most_steps:
+        additions = [(team, n) for team in ("A", "B") for n in DIVISOR_LENGTHS]
+        systems = [make_system(sorted(team_a + [n] * (team == "A")), sorted(team_b + [n] * (team == "B"))) for team, n in additions]
+        found = profits(systems)
+        if not found:
+            break
+        k = max(found, key=lambda sid: (found[sid][0], -sid))
+        early, late = found[k]
+        if best is not None and early <= best:
+            break
+        best = early
+        team, length = additions[k]
+        (team_a if team == "A" else team_b).append(length)
+        steps.append((len(steps) + 1, team, length, systems[k].name, early / series.PRICE_SCALE, late / series.PRICE_SCALE))
+    return spark.createDataFrame(steps, "step int, team string, length int, system string, early_profit double, late_profit double")
+
+
 def buy_and_hold_check(quotes: DataFrame, signals: Sequence[System] | None = None, **kw) -> DataFrame:
     """Per signal: on how many instruments it earns more than holding one unit
     from the first to the last traded row, with both profits summed.

@@ -1,22 +1,27 @@
-"""Learned models over trips and price series.
-
-Both models are fitted with aggregations on Spark: the trip model is a
-hierarchy of shrunken group means, and the signal model a ridge regression
-whose normal equations are summed per instrument, so only an 11 x 11
-system per instrument is solved in a task.  Both hold out part of the data
-and report how they do on it.
+"""Learned models over trips, stations and price series.
+
+The trip model is a least-squares fit on distance, hour and rider type,
+corrected by shrunken means of known routes.  The signal model is a ridge
+regression whose normal equations are summed per instrument, so only an
+11 x 11 system per instrument is solved in a task.  The demand forecast
+scales each station's past hours to a coming period.  All hold out data and
+are judged on it.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.systems import DIVISOR_LENGTHS, System, divisor_column
 from ledgerline.operators import series, trading
-from ledgerline.operators.trips import start_time
+from ledgerline.operators.trips import join_stations, start_time
+from ledgerline.session import work_dir
+from ledgerline.sources.tables import TRIP_COLUMNS
 
 
 def trip_split(trip_id, train_percent: int = 80):
@@ -26,35 +31,37 @@ def trip_split(trip_id, train_percent: int = 80):
         F.lit("test"))
 
 
-def trip_duration_model(trips: DataFrame, shrink: float = 50.0, train_percent: int = 80) -> DataFrame:
-    """Predict each trip's duration from its start and end stations, start
-    hour and rider type.
-
-    Model of log duration: global mean, plus the shrunken mean residual of
-    the (start, end) terminal pair, plus the shrunken mean residual of
-    (hour, rider type).  Fitted on the training split (positive durations);
-    every trip gets a prediction.  Columns: trip_id, start_terminal,
-    end_terminal, hour, rider, duration, predicted_duration, split."""
-    t = trips.select(
-        "trip_id", "start_terminal", "end_terminal", "duration",
-        F.hour(start_time()).alias("hour"),
-        F.lower(F.trim(F.col("subscriber_type"))).alias("rider"),
-        trip_split(F.col("trip_id"), train_percent).alias("split"))
-    y = F.log(F.col("duration").cast("double"))
+def trip_duration_model(trips: DataFrame, stations: DataFrame, shrink: float = 50.0,
+                        train_percent: int = 80) -> DataFrame:
+    """Predict each trip's duration from its stations, start hour and rider type.
+
+    Log duration is fitted by least squares on the distance between the
+    stations, whether they are the same, the hour and the rider type, which
+    serves routes never ridden before.  The shrunken mean residual of the
+    (start, end) pair corrects known routes.  Fitted on the training split
+    (positive durations); every trip gets a prediction, null where no training
+    trip exists.  Columns: trip_id, start_terminal, end_terminal, hour, rider,
+    duration, predicted_duration, split."""
+    t = join_stations(trips.select("trip_id", "start_terminal", "end_terminal", "duration", "start_date", "subscriber_type"),
+                      stations).select(
+        "trip_id", "start_terminal", "end_terminal", "duration", F.coalesce("distance_km", F.lit(0.0)).alias("km"),
+        F.hour(start_time()).alias("hour"), F.lower(F.trim(F.col("subscriber_type"))).alias("rider"),
+        F.col("distance_km").isNotNull().alias("placed"), trip_split(F.col("trip_id"), train_percent).alias("split"))
+    numbers = ("concat(array(double(placed), if(placed, ln(km + 0.3), 0D), km, double(placed AND km = 0),"
+               " double(coalesce(rider = 'customer', false))),"
+               " transform(sequence(0, 23), h -> double(coalesce(hour = h, false))))")
+    t = t.withColumn("features", array_to_vector(F.expr(numbers))).withColumn("y", F.log(F.col("duration").cast("double")))
     fit_rows = (F.col("split") == "train") & (F.col("duration") > 0)
     train = t.where(fit_rows)
-    mu = train.agg(F.avg(y)).scalar()
-    k = F.lit(float(shrink))
-    pair = train.groupBy("start_terminal", "end_terminal").agg(
-        (F.sum(y - mu) / (F.count(F.lit(1)) + k)).alias("b_pair"))
-    t = t.join(pair, ["start_terminal", "end_terminal"], "left").withColumn(
-        "r1", mu + F.coalesce(F.col("b_pair"), F.lit(0.0)))
-    hour_rider = t.where(fit_rows).groupBy("hour", "rider").agg(
-        (F.sum(y - F.col("r1")) / (F.count(F.lit(1)) + k)).alias("b_hr"))
-    t = t.join(hour_rider, ["hour", "rider"], "left")
-    pred = F.exp(F.col("r1") + F.coalesce(F.col("b_hr"), F.lit(0.0)))
-    return t.select("trip_id", "start_terminal", "end_terminal", "hour", "rider", "duration",
-                    pred.alias("predicted_duration"), "split")
+    columns = ("trip_id", "start_terminal", "end_terminal", "hour", "rider", "duration")
+    if train.isEmpty():
+        return t.select(*columns, F.lit(None).cast("double").alias("predicted_duration"), "split")
+    model = LinearRegression(labelCol="y", predictionCol="base", regParam=1e-4, solver="normal").fit(train)
+    t = model.transform(t)
+    pair = t.where(fit_rows).groupBy("start_terminal", "end_terminal").agg(
+        (F.sum(F.col("y") - F.col("base")) / (F.count(F.lit(1)) + shrink)).alias("b_pair"))
+    t = t.join(pair, ["start_terminal", "end_terminal"], "left")
+    return t.select(*columns, F.exp(F.col("base") + F.coalesce("b_pair", F.lit(0.0))).alias("predicted_duration"), "split")
 
 
 def duration_model_error(predictions: DataFrame) -> DataFrame:
@@ -79,80 +86,103 @@ def _solve(ridge: float):
 
     def solve(batches):
         for pdf in batches:
-            out = []
-            for _, r in pdf.iterrows():
-                a = np.zeros((k, k))
-                for i, j in pairs:
-                    a[i, j] = a[j, i] = r[f"xx_{i}_{j}"]
-                b = np.array([r[f"xy_{i}"] for i in range(k)])
-                lam = ridge * max(np.trace(a) / k, 1e-12)
-                w = np.linalg.solve(a + lam * np.eye(k), b)
-                out.append([r["symbol"], *w.tolist()])
-            yield pd.DataFrame(out, columns=["symbol", *WEIGHT_COLUMNS])
+            a = np.zeros((len(pdf), k, k))
+            for i, j in pairs:
+                a[:, i, j] = a[:, j, i] = pdf[f"xx_{i}_{j}"]
+            b = pdf[[f"xy_{i}" for i in range(k)]].to_numpy()
+            scale = np.maximum(np.trace(a, axis1=1, axis2=2) / k, 1e-12)
+            w = np.linalg.solve(a + (ridge * scale)[:, None, None] * np.eye(k), b[:, :, None])[:, :, 0]
+            yield pd.concat([pdf[["symbol"]].reset_index(drop=True), pd.DataFrame(w, columns=WEIGHT_COLUMNS)], axis=1)
     return solve, pairs
 
 
-def system_weight_fit(quotes: DataFrame, fold_rows: int = 50, folds: int = 5,
-                      ridge: float = 1e-3, warmup: str = "replay",
+def system_weight_fit(quotes: DataFrame, train_share: float = 0.8, ridge: float = 1e-3, warmup: str = "replay",
                       bucket_bits: int = series.DEFAULT_BUCKET_BITS,
                       chunk_rows: int = series.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per instrument, fit weights on the ten divisors (plus a constant) that
-    predict the direction of the next close (+1 up, -1 down, 0 flat) by
-    ridge least squares, then trade the learned signal with the standard
-    rule.
-
-    Traded rows are cut into blocks of ``fold_rows``; every ``folds``-th
-    block is held out.  Columns: symbol, weights (constant first, then d2 ...
-    d20), train_rows, test_rows, test_hit_rate (held-out rows whose position
-    matches the next move), test_up_rate (share of held-out moves that are
-    up, the always-long baseline), win_count, loss_count, tie_count,
-    grand_total (the learned system over the whole series)."""
+    predict the direction of the next close (+1 up, -1 down, 0 flat) by ridge
+    least squares on the first ``train_share`` of its traded rows, and trade
+    the learned signal with the standard rule on the later ones.
+
+    Columns: symbol, weights (constant first, then d2 ... d20), train_rows,
+    test_rows, test_hit_rate (later rows whose position matches the next
+    move), test_common_rate (the same for always holding the direction that
+    was commoner in training), win_count, loss_count, tie_count, grand_total
+    (trades of the later rows alone)."""
     carry = ["zero"] + [divisor_column(n) for n in DIVISOR_LENGTHS]
     div = series.series_divisors(quotes, DIVISOR_LENGTHS, warmup, bucket_bits, chunk_rows)
     tr = series.trading_rows(div, carry, chunk_rows)
+    # Read again for the series' lengths, the fit and the score.
+    path = work_dir(quotes.sparkSession, "fit-rows")
+    tr.write.parquet(path)
+    tr = quotes.sparkSession.read.schema(tr.schema).parquet(path)
+
+    chunks = tr.groupBy("symbol", "part").agg(F.max("t").alias("t"))
+    lengths = chunks.groupBy("symbol").agg(F.floor(F.max("t") * train_share).alias("train_end"))
+    # Values of an instrument are attached by chunk, so that a long series stays spread out.
+    tr = tr.join(chunks.select("symbol", "part").join(lengths, "symbol"), ["symbol", "part"])
     scale = float(series.PRICE_SCALE)
-    tr = tr.withColumn("one", F.lit(1.0))
-    for n in DIVISOR_LENGTHS:
-        c = divisor_column(n)
-        tr = tr.withColumn(c, F.col(c) / scale).withColumn(f"prev_{c}", F.col(f"prev_{c}") / scale)
-    tr = tr.withColumn("y", F.signum(F.col("next_cents") - F.col("cents")))
-    held = F.pmod(F.expr(f"(t - 1) div {int(fold_rows)}"), F.lit(int(folds))) == folds - 1
-    tr = tr.withColumn("held_out", held)
+    tr = tr.selectExpr("symbol", "part", "t", "increment", "price", "cents", "train_end", "1D AS one",
+                       "signum(next_cents - cents) AS y",
+                       *[f"{p}{divisor_column(n)} / {scale}D AS {p}{divisor_column(n)}" for n in DIVISOR_LENGTHS for p in ("", "prev_")])
 
     solve, pairs = _solve(ridge)
     k = len(FEATURES)
-    train = tr.where(~F.col("held_out") & F.col("y").isNotNull())
-    sums = [F.sum(F.col(FEATURES[i]) * F.col(FEATURES[j])).alias(f"xx_{i}_{j}") for i, j in pairs]
-    sums += [F.sum(F.col(FEATURES[i]) * F.col("y")).alias(f"xy_{i}") for i in range(k)]
-    gram = train.groupBy("symbol").agg(F.count(F.lit(1)).alias("train_rows"), *sums)
+    # The move of the last training row ends on the first later one.
+    train = tr.where("t < train_end AND y IS NOT NULL")
+    sums = [f"sum({FEATURES[i]} * {FEATURES[j]}) AS xx_{i}_{j}" for i, j in pairs]
+    sums += [f"sum({FEATURES[i]} * y) AS xy_{i}" for i in range(k)]
+    gram = train.groupBy("symbol").agg(F.count(F.lit(1)).alias("train_rows"), *map(F.expr, sums))
     schema = "symbol string, " + ", ".join(f"{w} double" for w in WEIGHT_COLUMNS)
-    weights = gram.mapInPandas(solve, schema)
-
-    # Attach weights per (symbol, part) so the scored rows keep their
-    # chunk partitioning and only the small side is shuffled.
-    parts = tr.select("symbol", "part").distinct().join(weights, "symbol")
-    scored = tr.join(parts, ["symbol", "part"])
-    sig = sum((F.col(w) * F.col(f) for w, f in zip(WEIGHT_COLUMNS, FEATURES)), F.lit(0.0))
-    prev = F.col("w_one") + sum((F.col(w) * F.col(f"prev_{f}") for w, f in
-                                 zip(WEIGHT_COLUMNS[1:], FEATURES[1:])), F.lit(0.0))
-    scored = scored.withColumn("signal", sig).withColumn("prev_signal", prev).withColumn(
-        "sid", F.lit(0))
-
-    test = scored.where(F.col("held_out") & F.col("y").isNotNull())
-    quality = test.groupBy("symbol").agg(
+    weights = gram.mapInPandas(solve, schema).join(gram.selectExpr("symbol", "train_rows", "if(xy_0 < 0, -1, 1) AS common"), "symbol")
+
+    def signal(prefix: str) -> str:
+        return " + ".join(["w_one", *[f"{w} * {prefix}{f}" for w, f in zip(WEIGHT_COLUMNS[1:], FEATURES[1:])]])
+
+    later = tr.where("t > train_end")
+    scored = later.join(later.select("symbol", "part").distinct().join(weights, "symbol"), ["symbol", "part"]).selectExpr(
+        "symbol", "part", "t", "increment", "price", "cents", "0 AS sid", "y", "common", f"{signal('')} AS signal",
+        f"if(t = train_end + 1, null, {signal('prev_')}) AS prev_signal")
+    moves = scored.where("y IS NOT NULL").groupBy("symbol").agg(
         F.count(F.lit(1)).alias("test_rows"),
-        F.avg((trading.position_of(F.col("signal")) == F.col("y")).cast("double")).alias(
-            "test_hit_rate"),
-        F.avg((F.col("y") > 0).cast("double")).alias("test_up_rate"))
-    fitted = [System("fitted", (), False)]
+        F.avg((trading.position_of(F.col("signal")) == F.col("y")).cast("double")).alias("test_hit_rate"),
+        F.avg((F.col("common") == F.col("y")).cast("double")).alias("test_common_rate"))
     stats = trading.stats_from_chunks(trading.resolve_chunks(trading.chunk_partials(
-        trading.change_rows(scored.select("symbol", "part", "t", "increment", "price", "cents",
-                                          "sid", "signal", "prev_signal")))), fitted)
-    out = (weights.join(gram.select("symbol", "train_rows"), "symbol")
-           .join(quality, "symbol", "left").join(stats.drop("system"), "symbol"))
+        trading.change_rows(scored))), [System("fitted", (), False)])
+    out = weights.join(moves, "symbol", "left").join(stats.drop("system"), "symbol", "left")
     return out.select(
         "symbol", F.array(*WEIGHT_COLUMNS).alias("weights"), "train_rows",
-        F.coalesce(F.col("test_rows"), F.lit(0)).alias("test_rows"),
-        "test_hit_rate", "test_up_rate", "win_count", "loss_count", "tie_count", "grand_total")
-
-
+        F.coalesce("test_rows", F.lit(0)).alias("test_rows"), "test_hit_rate", "test_common_rate",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("win_count", "loss_count", "tie_count")],
+        F.coalesce("grand_total", F.lit(0.0)).alias("grand_total"))
+
+
+def station_demand_forecast(trips: DataFrame, stations: DataFrame, first_day: str = "2026-08-01", days: int = 31,
+                            history_days: int = 365, smoothing: float = 5.0) -> DataFrame:
+    """Trips expected to leave each station in each hour of the day over a
+    period, and those that did.
+
+    A station's daily trips before the period, over the days since its first
+    one, are spread over the hours by its own profile, drawn towards the
+    profile of all stations as if that had brought ``smoothing`` trips.  Only
+    trips before ``first_day`` enter the forecast.  Identical trips count once;
+    trips without a readable start are left out."""
+    first = F.to_date(F.lit(first_day))
+    hours = (trips.select(*TRIP_COLUMNS).distinct().withColumn("time", start_time()).where("time IS NOT NULL")
+             .groupBy(F.col("start_terminal").cast("long").alias("station_id"), F.to_date("time").alias("day"),
+                      F.hour("time").alias("hour")).agg(F.count(F.lit(1)).alias("n")))
+    ahead = F.datediff("day", first)
+    past, future = (ahead < 0) & (ahead >= -history_days), (ahead >= 0) & (ahead < days)
+    # A table of stations and hours, whatever the number of trips.
+    found = hours.groupBy("station_id", "hour").agg(
+        F.sum(F.when(past, F.col("n"))).alias("before"), F.sum(F.when(future, F.col("n"))).alias("actual"),
+        F.max(F.when(past, -ahead)).alias("age"))
+    known = stations.select(F.col("station_id").cast("long").alias("station_id"), F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    x = known.join(found, ["station_id", "hour"], "left").na.fill(0, ["before", "actual", "age"])
+    station, hour = Window.partitionBy("station_id"), Window.partitionBy("hour")
+    x = x.select("*", F.sum("before").over(station).alias("of_station"), F.max("age").over(station).alias("open_days"),
+                 F.sum("before").over(hour).alias("of_hour"))
+    x = x.withColumn("share", F.col("of_hour") / F.greatest(F.sum("of_hour").over(station), F.lit(1)))
+    profile = (F.col("before") + smoothing * F.col("share")) / (F.col("of_station") + smoothing)
+    expected = F.col("of_station") / F.greatest("open_days", F.lit(1)) * days * profile
+    return x.select("station_id", "hour", expected.cast("double").alias("expected"), F.col("actual").cast("long").alias("actual"))

@@ -314,9 +314,9 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("bikes")))
 
 
-def with_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
-    """One row per distinct trip with the names and towns of its two stations
-    and the great-circle distance between them in km.
+def join_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Trips with name, landmark and position (in radians) of both stations,
+    as ``start_name`` ... ``end_lon``, and ``distance_km`` between them.
 
     Terminals bind to ``station_id``; an unknown or null one gives nulls."""
     def side(prefix: str) -> DataFrame:
@@ -325,15 +325,53 @@ def with_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
             F.col("landmark").alias(f"{prefix}_landmark"), F.radians("lat").alias(f"{prefix}_lat"),
             F.radians("lon").alias(f"{prefix}_lon"))
 
-    x = (trips.select(*TRIP_COLUMNS).distinct()
-         .join(side("start"), "start_terminal", "left").join(side("end"), "end_terminal", "left"))
+    x = trips.join(side("start"), "start_terminal", "left").join(side("end"), "end_terminal", "left")
     lat = F.sin((F.col("start_lat") - F.col("end_lat")) / 2)
     lon = F.sin((F.col("start_lon") - F.col("end_lon")) / 2)
     part = lat * lat + F.cos("start_lat") * F.cos("end_lat") * (lon * lon)
-    distance = F.asin(F.sqrt(F.when(part > 1, 1.0).otherwise(part))) * (2 * EARTH_RADIUS_KM)
+    return x.withColumn("distance_km", F.asin(F.sqrt(F.when(part > 1, 1.0).otherwise(part))) * (2 * EARTH_RADIUS_KM))
+
+
+def with_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """One row per distinct trip with the names and towns of its two stations
+    and the great-circle distance between them in km (see ``join_stations``)."""
+    x = join_stations(trips.select(*TRIP_COLUMNS).distinct(), stations)
     return x.select("trip_id", ride_date().alias("ride_date"), "duration", "subscriber_type",
                     "start_terminal", "start_name", "start_landmark", "end_terminal", "end_name", "end_landmark",
-                    distance.alias("distance_km"))
+                    "distance_km")
+
+
+def bikes_in_use(trips: DataFrame) -> DataFrame:
+    """Bikes under way on each day: the peak, its first minute and the mean
+    over the day's 1,440 minutes.
+
+    A trip counts from its start minute up to, not including, its end minute.
+    Identical trips count once; trips without two readable dates or that do not
+    end after they start are left out.  Starts and ends are summed per minute
+    first.  Each day begins with the bikes that earlier days left under way, a
+    running sum over one row a day, so days are worked out side by side."""
+    rides = (trips.select(*TRIP_COLUMNS).distinct()
+             .select(start_time().alias("start"), start_time(F.col("end_date")).alias("end")).where("end > start"))
+    changes = (rides.select(F.inline(F.expr("array(struct(start AS time, 1L AS change), struct(end AS time, -1L AS change))")))
+               .groupBy("time").agg(F.sum("change").alias("change"))
+               .select(F.to_date("time").alias("day"), (F.hour("time") * 60 + F.minute("time")).alias("minute"), "change"))
+    days = changes.groupBy("day").agg(F.sum("change").alias("change"))
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    # One row a day; a day without any change takes over what the last one left.
+    opening = days.select("day", F.coalesce(F.sum("change").over(before), F.lit(0)).alias("bikes"),
+                          (F.coalesce(F.sum("change").over(before), F.lit(0)) + F.col("change")).alias("left"),
+                          F.lead("day").over(Window.orderBy("day")).alias("next"))
+    quiet = opening.where("left > 0 AND next > date_add(day, 1)").select(
+        F.explode(F.expr("sequence(date_add(day, 1), date_sub(next, 1))")).alias("day"), F.col("left").alias("bikes"))
+    starts = opening.select("day", "bikes").unionByName(quiet).select("day", F.lit(0).alias("minute"), F.col("bikes").alias("change"))
+    level = (changes.unionByName(starts).groupBy("day", "minute").agg(F.sum("change").alias("change")))
+    within = Window.partitionBy("day").orderBy("minute")
+    level = level.select("day", "minute", F.sum("change").over(within.rowsBetween(Window.unboundedPreceding, 0)).alias("bikes"),
+                         (F.lead("minute", 1, 1440).over(within) - F.col("minute")).alias("minutes"))
+    return (level.groupBy("day").agg(F.max("bikes").alias("peak"),
+                                     F.min_by("minute", F.struct(-F.col("bikes"), "minute")).cast("int").alias("peak_minute"),
+                                     (F.sum(F.col("bikes") * F.col("minutes")) / 1440).cast("double").alias("average"))
+            .where("peak > 0"))
 
 
 def merge_trips(stored: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -116,6 +116,10 @@ def system_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.system_agreement(_quotes(spark, folder))
 
 
+def system_search(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.system_search(_quotes(spark, folder))
+
+
 def quote_validation(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.quote_validation(_quotes(spark, folder))
 
@@ -351,7 +355,15 @@ def station_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
-    return models.trip_duration_model(_trips(spark, folder))
+    return models.trip_duration_model(_trips(spark, folder), _stations(spark, folder))
+
+
+def station_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.station_demand_forecast(_trips(spark, folder), _stations(spark, folder))
+
+
+def bikes_in_use(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.bikes_in_use(_trips(spark, folder))
 
 
 def system_weight_fit(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,10 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import duck, rows_of
-from ledgerline.operators import analytics, models, network, trading, trips
+from ledgerline.operators import analytics, models, network, series, trading, trips
+from ledgerline.operators.trips import bikes_in_use, ride_date
 from ledgerline.plans import jobs
 from ledgerline.sources.tables import (
-    QUOTES_SCHEMA, TRIP_LINES_SCHEMA, read_quotes, read_stations, read_trips)
+    QUOTES_SCHEMA, TRIP_LINES_SCHEMA, TRIPS_SCHEMA, read_quotes, read_stations, read_trips)
 from ledgerline.streaming import jobs as streams
 
 
@@ -138,16 +139,16 @@ def test_trip_duration_model_learns_routes(spark):
         duration = int(60 * (2 + s + 2 * e) * (1.5 if hour < 6 else 1.0)) + (i * 37) % 50
         rows.append((str(i), duration, f"9/{1 + i % 28}/2025 {hour}:05", f"S{s}", s,
                      f"9/{1 + i % 28}/2025 {hour}:59", f"E{e}", e, i % 90, "Subscriber", "94107"))
-    from ledgerline.sources.tables import TRIPS_SCHEMA
+    from ledgerline.sources.tables import STATIONS_SCHEMA, TRIPS_SCHEMA
     t = spark.createDataFrame(rows, TRIPS_SCHEMA)
-    pred = models.trip_duration_model(t)
+    pred = models.trip_duration_model(t, spark.createDataFrame([], STATIONS_SCHEMA))
     assert pred.count() == 6000
     err = models.duration_model_error(pred).first()
     assert err.test_trips > 500 and err.model_mae < 0.5 * err.baseline_mae
 
 
 def test_trip_duration_model_on_trips_table(spark, sf001):
-    pred = models.trip_duration_model(read_trips(spark, sf001))
+    pred = models.trip_duration_model(read_trips(spark, sf001), read_stations(spark, sf001))
     assert pred.count() == read_trips(spark, sf001).count()
     assert pred.where(F.col("predicted_duration").isNull()).count() == 0
     err = models.duration_model_error(pred).first()
@@ -156,13 +157,59 @@ def test_trip_duration_model_on_trips_table(spark, sf001):
     assert err.test_trips > 0 and err.model_mae <= 1.01 * err.baseline_mae
 
 
-def test_system_weight_fit(spark, sf0001):
-    q = read_quotes(spark, sf0001)
+def test_trip_durations_follow_the_route(spark, sf001):
+    rides = spark.read.parquet(f"{sf001}/route_trips.parquet")
+    pred = models.trip_duration_model(rides, read_stations(spark, sf001)).persist()
+    assert models.duration_model_error(pred).first().model_mae < 0.3
+    ridden = pred.where("split = 'train'").select("start_terminal", "end_terminal")
+    new = pred.join(ridden, ["start_terminal", "end_terminal"], "left_anti").where("duration > 0 AND end_terminal > 1")
+    error = new.agg(F.expr("percentile(abs(ln(duration) - ln(predicted_duration)), 0.5)").alias("e"), F.count("*").alias("n")).first()
+    assert error.n > 20 and error.e < 0.3
+
+
+def test_system_weight_fit(spark, sf001):
+    q = spark.read.parquet(f"{sf001}/wave_quotes.parquet")
     fit = models.system_weight_fit(q).collect()
-    symbols = {r.symbol for r in q.where(F.col("price").isNotNull() & ~F.isnan("price"))
-               .select("symbol").distinct().collect()}
-    assert {r.symbol for r in fit} == symbols
-    for r in fit:
-        assert len(r.weights) == 11 and all(math.isfinite(x) for x in r.weights)
-        assert r.test_hit_rate is None or 0.0 <= r.test_hit_rate <= 1.0
-        assert r.win_count + r.loss_count + r.tie_count >= 1
+    assert {r.symbol for r in fit} == {r.symbol for r in q.where("price IS NOT NULL").select("symbol").distinct().collect()}
+    rows = sum(r.test_rows for r in fit)
+    hit, common = (sum(r[c] * r.test_rows for r in fit) / rows for c in ("test_hit_rate", "test_common_rate"))
+    assert rows > 1000 and hit > common + 0.05 and hit > 0.56
+    assert sum(r.grand_total for r in fit) > 0
+
+
+def test_demand_forecast(spark, sf001):
+    rides, stations = read_trips(spark, sf001), read_stations(spark, sf001)
+    got = models.station_demand_forecast(rides, stations).collect()
+    assert len(got) == 24 * stations.count() and all(math.isfinite(r.expected) and r.expected >= 0 for r in got)
+    assert sum((r.expected - r.actual) ** 2 for r in got) <= 1.3 * sum(r.actual for r in got)
+    # The forecast knows nothing of the period itself.
+    earlier = rides.where(ride_date() < "2026-08-01")
+    blind = {(r.station_id, r.hour): r.expected for r in models.station_demand_forecast(earlier, stations).collect()}
+    assert all(blind[r.station_id, r.hour] == pytest.approx(r.expected) for r in got)
+
+
+def test_bikes_in_use(spark):
+    # Made up for the test: a three-day trip, a repeated row and unreadable dates.
+    dates = [("9/1/2025 23:00", "9/4/2025 1:00"), ("9/1/2025 23:30", "9/1/2025 23:45"), ("9/1/2025 23:30", "9/1/2025 23:45"),
+             ("9/2/2025 8:00", "9/2/2025 8:00"), (None, "9/2/2025 8:00"), ("9/2/2025 9:00", "x"), ("9/9/2025 0:00", "9/9/2025 12:00")]
+    rows = [(str(i if i != 2 else 1), 1, a, "S", 1, b, "E", 2, 3, "Customer", "1") for i, (a, b) in enumerate(dates)]
+    got = bikes_in_use(spark.createDataFrame(rows, TRIPS_SCHEMA)).orderBy("day").collect()
+    assert [(str(r.day), r.peak, r.peak_minute) for r in got] == [
+        ("2025-09-01", 2, 1410), ("2025-09-02", 1, 0), ("2025-09-03", 1, 0), ("2025-09-04", 1, 0), ("2025-09-09", 1, 0)]
+    assert sum(1440 * r.average for r in got) == pytest.approx(50 * 60 + 15 + 12 * 60)
+
+
+def test_system_search(spark, sf0001):
+    q = read_quotes(spark, sf0001)
+    steps = analytics.system_search(q, most_steps=2).collect()
+    assert steps[0].step == 1 and all(a.early_profit < b.early_profit for a, b in zip(steps, steps[1:]))
+    # The first step against the trade ledgers of all single divisors.
+    best = {}
+    last = series.number_series(q).where("traded").groupBy("symbol").agg(F.floor(F.max("t") / 2).alias("half"))
+    turns = series.number_series(q).where("traded").join(last, "symbol").select("symbol", "increment", (F.col("t") > F.col("half")).alias("late"))
+    for team, n in (("A", 2), ("A", 12), ("B", 2), (steps[0].team, steps[0].length)):
+        ledger = trading.trade_ledger(q, *(([n], []) if team == "A" else ([], [n]))).join(turns, ["symbol", "increment"])
+        best[team, n] = {r.late: r.p for r in ledger.groupBy("late").agg(F.sum("profit").alias("p")).collect()}
+    chosen = best[steps[0].team, steps[0].length]
+    assert steps[0].early_profit == pytest.approx(chosen[False]) and steps[0].late_profit == pytest.approx(chosen[True])
+    assert max(b[False] for b in best.values()) == chosen[False]
