@@ -10,6 +10,7 @@ one row a document with its blocks, and the code lengths in a table beside.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from operator import attrgetter
 from typing import Iterable, Iterator
 
@@ -123,6 +124,13 @@ class WordEncoder:
             pa.binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(closed)])
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer: str) -> WordEncoder:
+    """The encoder of this Python worker: a new one for each task would not give
+    back all memory of the last."""
+    return WordEncoder(tokenizer)
+
+
 def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` (16- or 32-bit little-endian) of every text.
 
@@ -133,7 +141,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     shared = docs.sparkSession.sparkContext.broadcast(source)  # a vocabulary file of a few MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
+        encoder = worker_encoder(shared.value)
         for batch in batches:
             texts = batch.column(1).fill_null("")
             sizes = np.cumsum(pc.binary_length(texts).to_numpy())
@@ -145,6 +153,8 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, end - at), pa.array(counts, pa.int64()), ids],
                                                  ["id", "n_tokens", "ids"])
                 at = end
+        # Workers outlive their tasks and would hold freed buffers while idle.
+        pa.default_memory_pool().release_unused()
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
