@@ -26,7 +26,7 @@ from ledgerline.llm.shared import stored
 BLOCK_IDS = 1024
 MAX_BITS = 18
 END_ID = 0
-_TEXT_AT_A_TIME = 8_000_000  # bytes of text whose distinct words are held at once
+_TEXT_AT_A_TIME = 16_000_000  # bytes of text whose distinct words are held at once
 
 # White space as the tokenizer's split pattern knows it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
