@@ -44,3 +44,20 @@ def keyed(df: DataFrame, text: str = "text") -> tuple[DataFrame, str]:
 def small_side(df: DataFrame, rows: int) -> DataFrame:
     """Mark ``df`` for broadcast when its counted rows are within the bound."""
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+
+
+def join_counted(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` with one row of ``facts`` for each key, hot keys apart.
+
+    ``facts.n`` counts the rows of a key; ``facts`` should be a stored table.
+    Keys with so many rows that one task would hold them all are sent to every
+    task.  There are at most ``BROADCAST_ROWS`` of them, since each has more
+    than its share of the total.
+    """
+    seen = facts.agg(F.max("n").alias("most"), F.sum("n").alias("total")).first()
+    hot = max(10_000, (seen.total or 0) // BROADCAST_ROWS)
+    if (seen.most or 0) <= hot:
+        return rows.join(facts.drop("n"), key)
+    common = F.broadcast(facts.where(F.col("n") > hot).drop("n"))
+    rare = facts.where(F.col("n") <= hot).drop("n")
+    return rows.join(common, key).unionByName(rows.join(common, key, "left_anti").join(rare, key))
