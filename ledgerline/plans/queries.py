@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import (
-    analytics, models, network, sketches, specs, stats, trading, trips)
+    analytics, models, network, rebalancing, sketches, specs, stats, trading, trips)
 from ledgerline.operators import series as series_ops
 from ledgerline.plans import jobs
 from ledgerline.session import work_dir
@@ -299,6 +299,10 @@ def dock_need_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return trips.dock_need_by_day(_trips(spark, folder), _stations(spark, folder))
 
 
+def rebalancing_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return rebalancing.rebalancing_plan(_trips(spark, folder), _stations(spark, folder))
+
+
 def bike_relocations(spark: SparkSession, folder: str) -> DataFrame:
     return trips.bike_relocations(_trips(spark, folder))
 
