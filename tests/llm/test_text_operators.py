@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from ledgerline.llm import (decontamination, page_text, pieces, quality_rules, repeats, secrets, sharding, simhash,
                             token_files, warc)
+from ledgerline.llm.shared import join_counted
 
 VOCABULARIES = os.environ.get("TOKENIZER_DIR", "")
 WORDS = [f"{a}{b}" for a in ("ka", "lo", "mi", "ne", "ru", "ta", "vo", "zi") for b in ("ban", "del", "gor", "pim", "sat")]
@@ -297,6 +298,16 @@ def test_repeated_passages_match_brute_force(spark, docs):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_hot_keys_join_like_others(spark):
+    rows = spark.range(30_000).select(F.when(F.col("id") < 25_000, 1).otherwise(F.col("id")).alias("key"), "id")
+    facts = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("key % 3 <> 0")
+    want = rows.join(facts.drop("n"), "key")
+    got = join_counted(rows, facts, "key")
+    assert got.columns == want.columns and got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+    assert join_counted(rows, facts.limit(0), "key").count() == 0
+
+
 def test_secret_forest_on_held_out_findings(spark, docs):
     words = secrets.read_words(f"{VOCABULARIES}/word_bpe_49k.json")
     model = secrets.train(secrets.example_findings(spark, words, 3000, seed=1), words)
