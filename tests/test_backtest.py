@@ -153,6 +153,19 @@ def test_quote_validation_matches_sql(spark, sf001):
     _compare(spark, sf001, analytics.quote_validation(q), sql.QUOTE_VALIDATION_SQL)
 
 
+@pytest.mark.parametrize("within", ["0", "CAST((t - 1) div 10 AS INT)"])
+def test_chunk_trades_equal_the_trades_row_by_row(spark, within):
+    rows = [(f"S{k}", i, None if i % 17 == k else float((i * i * (k + 3)) % 97), None if i % 13 == 0 else k)
+            for k in range(3) for i in range(1, 90)]
+    q = spark.createDataFrame(rows, QUOTES_SCHEMA)
+    signals = [raw_divisor(2), raw_divisor(20), make_system([2], [4]), make_system([2, 4], [])]
+    lengths = trading.used_lengths(signals)
+    changes = trading.change_rows(trading.signal_rows(q, signals, **TINY)).withColumn("within", F.expr(within))
+    want = trading.chunk_partials(changes, "within").drop("pending_t")
+    got = trading.chunk_trades(series.series_divisors(q, lengths, **TINY), signals, TINY["chunk_rows"], within)
+    assert_same(rows_of(got, want.columns), rows_of(want))
+
+
 def test_price_shift_and_scale_laws(spark, sf0001):
     # A missing price counts as 0 inside the sums and does not move with the
     # others, so the laws hold for series without missing prices.
