@@ -75,14 +75,10 @@ def open_positions(quotes: DataFrame, signals: Sequence[System] | None = None,
     profit at the last close."""
     sigs = trading.check_signals(_signals(signals))
     numbered = series.number_series(quotes, bucket_bits)
-    rows = trading.signal_rows(None, sigs, warmup, chunk_rows=chunk_rows, numbered=numbered)
-    changes = trading.change_rows(rows)
-    per_chunk = changes.groupBy("symbol", "part", "sid").agg(
-        F.max("t").alias("t"), F.max_by("increment", "t").alias("increment"),
-        F.max_by("cents", "t").alias("cents"), F.max_by("position", "t").alias("position"))
-    last = per_chunk.groupBy("symbol", "sid").agg(
-        F.max_by("increment", "t").alias("entry_increment"),
-        F.max_by("cents", "t").alias("entry_cents"), F.max_by("position", "t").alias("position"))
+    div = series.series_divisors(None, trading.used_lengths(sigs), warmup, chunk_rows=chunk_rows, numbered=numbered)
+    last = trading.chunk_trades(div, sigs, chunk_rows).groupBy("symbol", "sid").agg(
+        F.max_by("last_increment", "part").alias("entry_increment"),
+        F.max_by("last_cents", "part").alias("entry_cents"), F.max_by("last_position", "part").alias("position"))
     x = last.join(last_traded(numbered), "symbol")
     pos = F.col("position")
     return x.select(
