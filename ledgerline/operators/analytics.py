@@ -170,10 +170,11 @@ def walk_forward_selection(quotes: DataFrame, block: int = 250,
     # In name order, so the first of equal profits has the smallest name.
     sigs = sorted(trading.check_signals(_signals(signals)), key=lambda s: s.name)
     numbered = series.number_series(quotes, bucket_bits)
-    rows = trading.signal_rows(None, sigs, warmup, chunk_rows=chunk_rows, numbered=numbered)
-    block_of = (F.expr(f"(t - 1) div {int(block)}") + 1).cast("int")
-    changes = trading.change_rows(rows).withColumn("block", block_of)
-    partials = trading.resolve_chunks(trading.chunk_partials(changes, "block"), "block")
+    div = series.series_divisors(None, trading.used_lengths(sigs), warmup, chunk_rows=chunk_rows, numbered=numbered)
+    block_sql = f"CAST((t - 1) div {int(block)} + 1 AS INT)"
+    block_of = F.expr(block_sql)
+    trades = trading.chunk_trades(div, sigs, chunk_rows, block_sql).withColumnRenamed("within", "block")
+    partials = trading.resolve_chunks(trades, "block")
     earned = (partials.groupBy("symbol", "block", "sid")
               .agg(F.sum(F.col("total") + F.coalesce("pending_profit", F.lit(0))).alias("p"))
               .groupBy("symbol", "block")
