@@ -166,6 +166,15 @@ def test_chunk_trades_equal_the_trades_row_by_row(spark, within):
     assert_same(rows_of(got, want.columns), rows_of(want))
 
 
+def test_signals_of_like_size_share_a_file(spark):
+    rows = [(f"{kind}{k}", i, 100.0 + step * (i * (1 + k % 6) % 7), 0)
+            for kind, step in (("quiet", 0.01), ("wild", 10.0)) for k in range(20) for i in range(1, 60)]
+    points = trading.signal_points(spark.createDataFrame(rows, QUOTES_SCHEMA))
+    kinds = (points.where("increment > 40").groupBy(F.spark_partition_id().alias("file"))
+             .agg(F.countDistinct(F.substring("symbol", 1, 4)).alias("kinds")).collect())
+    assert len(kinds) > 3 and sum(r.kinds > 1 for r in kinds) <= 1
+
+
 def test_price_shift_and_scale_laws(spark, sf0001):
     # A missing price counts as 0 inside the sums and does not move with the
     # others, so the laws hold for series without missing prices.
