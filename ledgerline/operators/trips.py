@@ -47,6 +47,15 @@ def ride_date(date: Column | None = None) -> Column:
     return F.to_date(start_time(date))
 
 
+def by_content(trips: DataFrame) -> DataFrame:
+    """Trips with identical ones in the same task.
+
+    Trips rarely repeat, so comparing them before they are dealt out would fill
+    a task's memory with nearly all rows of its file.  Dealt out first, each
+    task holds one partition of them."""
+    return trips.select(*TRIP_COLUMNS).repartition(*TRIP_COLUMNS)
+
+
 def longest_trip(trips: DataFrame) -> DataFrame:
     return trips.agg(F.max("duration").alias("longest_duration"))
 
@@ -238,7 +247,7 @@ def trip_validation(trips: DataFrame, stations: DataFrame) -> DataFrame:
         F.count_if(F.col("duration") < 0).alias("negative_duration"),
         F.count_if(~F.coalesce(F.col("subscriber_type").isin("Subscriber", "Customer"),
                                F.lit(False))).alias("bad_subscriber_type"))
-    repeats = trips.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("n")).agg(
+    repeats = by_content(trips).groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("n")).agg(
         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("repeated_row"))
     ids = stations.select(F.col("station_id").alias("sid"), F.col("name").alias("sname"))
     starts = trips.groupBy("start_terminal", "start_station").agg(F.count(F.lit(1)).alias("n"))

@@ -161,3 +161,13 @@ def test_sketch_bounds(spark, sf001):
     assert {z for z, c in counts.items() if c >= n_rows / 100} <= set(got)
     assert all(counts[z] >= n_rows / 200 and abs(counts[z] - c) <= n_rows / 1000
                for z, c in got.items())
+
+
+@pytest.mark.parametrize("query", [trips.trip_validation])
+def test_whole_trips_are_compared_after_they_are_dealt_out(spark, sf0001, query):
+    """Before that, a task would hold nearly every trip of its file in memory."""
+    plan = query(read_trips(spark, sf0001), read_stations(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    whole = [i for i, x in enumerate(lines) if "HashAggregate(keys=[" in x and "trip_id" in x and "bike_number" in x]
+    assert whole
+    assert all("Aggregate" in lines[i + 1] or "Exchange hashpartitioning" in lines[i + 1] for i in whole)
