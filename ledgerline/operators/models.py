@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.systems import DIVISOR_LENGTHS, System, divisor_column
 from ledgerline.operators import series, trading
-from ledgerline.operators.trips import join_stations, start_time
+from ledgerline.operators.trips import distinct_trips, join_stations, start_time
 from ledgerline.session import work_dir
-from ledgerline.sources.tables import TRIP_COLUMNS
 
 
 def trip_split(trip_id, train_percent: int = 80):
@@ -168,7 +167,7 @@ def station_demand_forecast(trips: DataFrame, stations: DataFrame, first_day: st
     trips before ``first_day`` enter the forecast.  Identical trips count once;
     trips without a readable start are left out."""
     first = F.to_date(F.lit(first_day))
-    hours = (trips.select(*TRIP_COLUMNS).distinct().withColumn("time", start_time()).where("time IS NOT NULL")
+    hours = (distinct_trips(trips).withColumn("time", start_time()).where("time IS NOT NULL")
              .groupBy(F.col("start_terminal").cast("long").alias("station_id"), F.to_date("time").alias("day"),
                       F.hour("time").alias("hour")).agg(F.count(F.lit(1)).alias("n")))
     ahead = F.datediff("day", first)

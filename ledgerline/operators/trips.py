@@ -56,6 +56,11 @@ def by_content(trips: DataFrame) -> DataFrame:
     return trips.select(*TRIP_COLUMNS).repartition(*TRIP_COLUMNS)
 
 
+def distinct_trips(trips: DataFrame) -> DataFrame:
+    """Each trip once, however often its row is repeated."""
+    return by_content(trips).distinct()
+
+
 def longest_trip(trips: DataFrame) -> DataFrame:
     return trips.agg(F.max("duration").alias("longest_duration"))
 
@@ -279,7 +284,7 @@ def dock_need_by_day(trips: DataFrame, stations: DataFrame) -> DataFrame:
         F.struct(F.col("start_terminal").alias("terminal"), start_time().alias("minute"), F.lit(1).alias("left")),
         F.struct(F.col("end_terminal").alias("terminal"), start_time(F.col("end_date")).alias("minute"),
                  F.lit(0).alias("left")))
-    minutes = (trips.select(*TRIP_COLUMNS).distinct().select(F.explode(events).alias("e")).select("e.*")
+    minutes = (distinct_trips(trips).select(F.explode(events).alias("e")).select("e.*")
                .where(F.col("terminal").isNotNull() & F.col("minute").isNotNull())
                .groupBy(F.col("terminal").cast("long").alias("station_id"), "minute")
                .agg(F.sum("left").alias("departures"), F.sum(1 - F.col("left")).alias("arrivals"))
@@ -305,7 +310,7 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
     left out, and none is counted where either terminal is null.  Rides are
     ordered within a bike's day; a table with one row per bike and day links
     the days, so a bike with very many trips is spread over tasks."""
-    rides = (trips.select(*TRIP_COLUMNS).distinct().withColumn("time", start_time())
+    rides = (distinct_trips(trips).withColumn("time", start_time())
              .where(F.col("bike_number").isNotNull() & F.col("time").isNotNull())
              .select("bike_number", F.to_date("time").alias("day"), "start_terminal", "end_terminal",
                      F.struct("time", "trip_id", "start_terminal", "end_terminal").alias("place")))
@@ -344,7 +349,7 @@ def join_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
 def with_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per distinct trip with the names and towns of its two stations
     and the great-circle distance between them in km (see ``join_stations``)."""
-    x = join_stations(trips.select(*TRIP_COLUMNS).distinct(), stations)
+    x = join_stations(distinct_trips(trips), stations)
     return x.select("trip_id", ride_date().alias("ride_date"), "duration", "subscriber_type",
                     "start_terminal", "start_name", "start_landmark", "end_terminal", "end_name", "end_landmark",
                     "distance_km")
@@ -359,7 +364,7 @@ def bikes_in_use(trips: DataFrame) -> DataFrame:
     end after they start are left out.  Starts and ends are summed per minute
     first.  Each day begins with the bikes that earlier days left under way, a
     running sum over one row a day, so days are worked out side by side."""
-    rides = (trips.select(*TRIP_COLUMNS).distinct()
+    rides = (distinct_trips(trips)
              .select(start_time().alias("start"), start_time(F.col("end_date")).alias("end")).where("end > start"))
     changes = (rides.select(F.inline(F.expr("array(struct(start AS time, 1L AS change), struct(end AS time, -1L AS change))")))
                .groupBy("time").agg(F.sum("change").alias("change"))

@@ -163,7 +163,7 @@ def test_sketch_bounds(spark, sf001):
                for z, c in got.items())
 
 
-@pytest.mark.parametrize("query", [trips.trip_validation])
+@pytest.mark.parametrize("query", [trips.trip_validation, trips.with_stations])
 def test_whole_trips_are_compared_after_they_are_dealt_out(spark, sf0001, query):
     """Before that, a task would hold nearly every trip of its file in memory."""
     plan = query(read_trips(spark, sf0001), read_stations(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
