@@ -75,8 +75,7 @@ def open_positions(quotes: DataFrame, signals: Sequence[System] | None = None,
     profit at the last close."""
     sigs = trading.check_signals(_signals(signals))
     numbered = series.number_series(quotes, bucket_bits)
-    div = series.series_divisors(None, trading.used_lengths(sigs), warmup, chunk_rows=chunk_rows, numbered=numbered)
-    last = trading.chunk_trades(div, sigs, chunk_rows).groupBy("symbol", "sid").agg(
+    last = trading.chunk_trades(numbered, sigs, chunk_rows, warmup=warmup).groupBy("symbol", "sid").agg(
         F.max_by("last_increment", "part").alias("entry_increment"),
         F.max_by("last_cents", "part").alias("entry_cents"), F.max_by("last_position", "part").alias("position"))
     x = last.join(last_traded(numbered), "symbol")
@@ -170,10 +169,9 @@ def walk_forward_selection(quotes: DataFrame, block: int = 250,
     # In name order, so the first of equal profits has the smallest name.
     sigs = sorted(trading.check_signals(_signals(signals)), key=lambda s: s.name)
     numbered = series.number_series(quotes, bucket_bits)
-    div = series.series_divisors(None, trading.used_lengths(sigs), warmup, chunk_rows=chunk_rows, numbered=numbered)
     block_sql = f"CAST((t - 1) div {int(block)} + 1 AS INT)"
     block_of = F.expr(block_sql)
-    trades = trading.chunk_trades(div, sigs, chunk_rows, block_sql).withColumnRenamed("within", "block")
+    trades = trading.chunk_trades(numbered, sigs, chunk_rows, block_sql, warmup).withColumnRenamed("within", "block")
     partials = trading.resolve_chunks(trades, "block")
     earned = (partials.groupBy("symbol", "block", "sid")
               .agg(F.sum(F.col("total") + F.coalesce("pending_profit", F.lit(0))).alias("p"))

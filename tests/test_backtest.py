@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, duck, duck_rows, rows_of
-from ledgerline.functions.split_ma import replay_weights
+from ledgerline.functions.split_ma import divisors_of, replay_weights, warmup_weights
 from ledgerline.functions.systems import (
-    default_signals, default_systems, make_system, raw_divisor, system_name)
+    DIVISOR_LENGTHS, default_signals, default_systems, make_system, raw_divisor, system_name)
 from ledgerline.operators import analytics, series, trading
 from ledgerline.operators import backtest_sql as sql
 from ledgerline.sources.tables import QUOTES_SCHEMA, read_quotes
@@ -166,6 +166,30 @@ def test_chunk_trades_equal_the_trades_row_by_row(spark, within):
     assert_same(rows_of(got, want.columns), rows_of(want))
 
 
+def gapped_quotes(spark):
+    """Series with missing prices, some over a whole window, and a repeated row."""
+    rows = [(f"S{k}", 2 * i, None if i % 7 == k or 40 < i < 40 + 12 * k else float((i * i * (k + 3)) % 97), 0)
+            for k in range(3) for i in range(1, 120)]
+    return spark.createDataFrame(rows + rows[5:6], QUOTES_SCHEMA)
+
+
+@pytest.mark.parametrize("warmup", ["replay", "zero"])
+def test_divisors_of_a_stretch_equal_the_divisor_table(spark, warmup):
+    rows = series.series_divisors(gapped_quotes(spark), warmup=warmup).where("traded").orderBy("symbol", "r").toPandas()
+    for _, x in rows.groupby("symbol"):
+        r, cents = x["r"].to_numpy(), x["cents"].to_numpy()
+        got = divisors_of(r, cents, DIVISOR_LENGTHS, warmup_weights(DIVISOR_LENGTHS, warmup))
+        assert (got.T == x[[f"d{n}" for n in DIVISOR_LENGTHS]].to_numpy()).all()
+
+
+def test_backtests_move_prices_and_no_divisors(spark, capsys):
+    q = gapped_quotes(spark)
+    trading.backtest(q).explain()
+    plan = capsys.readouterr().out
+    assert "cents" in plan and "d20" not in plan
+    assert_same(rows_of(trading.backtest(q, **TINY)), rows_of(trading.backtest(q)))
+
+
 def test_signals_of_like_size_share_a_file(spark):
     rows = [(f"{kind}{k}", i, 100.0 + step * (i * (1 + k % 6) % 7), 0)
             for kind, step in (("quiet", 0.01), ("wild", 10.0)) for k in range(20) for i in range(1, 60)]
