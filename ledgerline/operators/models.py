@@ -11,16 +11,16 @@ are judged on it.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.systems import DIVISOR_LENGTHS, System, divisor_column
+from ledgerline.functions.split_ma import divisors_of, warmup_weights
+from ledgerline.functions.systems import DIVISOR_LENGTHS, divisor_column
 from ledgerline.operators import series, trading
 from ledgerline.operators.trips import distinct_trips, join_stations, start_time
-from ledgerline.session import work_dir
 
 
 def trip_split(trip_id, train_percent: int = 80):
@@ -79,20 +79,34 @@ FEATURES = ["one"] + [divisor_column(n) for n in DIVISOR_LENGTHS]
 WEIGHT_COLUMNS = ["w_one"] + [f"w_{divisor_column(n)}" for n in DIVISOR_LENGTHS]
 
 
+SCORES = pa.schema([*trading.CHUNK_TRADES, *((c, pa.int64()) for c in ("test_rows", "hits", "common_hits", "train_rows")),
+                    ("weights", pa.list_(pa.float64()))])
+SUMS = [(i, j) for i in range(len(FEATURES)) for j in range(i, len(FEATURES))]
+SUM_COLUMNS = [f"xx_{i}_{j}" for i, j in SUMS] + [f"xy_{i}" for i in range(len(FEATURES))]
+
+
 def _solve(ridge: float):
     k = len(FEATURES)
-    pairs = [(i, j) for i in range(k) for j in range(i, k)]
 
     def solve(batches):
         for pdf in batches:
             a = np.zeros((len(pdf), k, k))
-            for i, j in pairs:
+            for i, j in SUMS:
                 a[:, i, j] = a[:, j, i] = pdf[f"xx_{i}_{j}"]
             b = pdf[[f"xy_{i}" for i in range(k)]].to_numpy()
             scale = np.maximum(np.trace(a, axis1=1, axis2=2) / k, 1e-12)
             w = np.linalg.solve(a + (ridge * scale)[:, None, None] * np.eye(k), b[:, :, None])[:, :, 0]
-            yield pd.concat([pdf[["symbol"]].reset_index(drop=True), pd.DataFrame(w, columns=WEIGHT_COLUMNS)], axis=1)
-    return solve, pairs
+            known = pdf[["symbol", "last_t", "train_end", "train_rows"]].assign(common=np.where(b[:, 0] < 0, -1, 1))
+            yield known.assign(weights=list(w))
+    return solve
+
+
+def _features(rows: pa.Table, early: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features of a chunk's rows, a line each, and the direction of the next
+    close, 0 for the last row."""
+    cents = rows["cents"].to_numpy()
+    divisors = divisors_of(rows["r"].to_numpy(), cents, DIVISOR_LENGTHS, early)
+    return np.vstack([np.ones(len(cents)), divisors / series.PRICE_SCALE]), np.sign(np.diff(cents, append=cents[-1:]))
 
 
 def system_weight_fit(quotes: DataFrame, train_share: float = 0.8, ridge: float = 1e-3, warmup: str = "replay",
@@ -103,57 +117,70 @@ def system_weight_fit(quotes: DataFrame, train_share: float = 0.8, ridge: float
     least squares on the first ``train_share`` of its traded rows, and trade
     the learned signal with the standard rule on the later ones.
 
+    Prices are dealt out by chunk once.  The fit and the score both read them
+    there, find the divisors in their tasks and send on only sums.
+
     Columns: symbol, weights (constant first, then d2 ... d20), train_rows,
     test_rows, test_hit_rate (later rows whose position matches the next
     move), test_common_rate (the same for always holding the direction that
     was commoner in training), win_count, loss_count, tie_count, grand_total
     (trades of the later rows alone)."""
-    carry = ["zero"] + [divisor_column(n) for n in DIVISOR_LENGTHS]
-    div = series.series_divisors(quotes, DIVISOR_LENGTHS, warmup, bucket_bits, chunk_rows)
-    tr = series.trading_rows(div, carry, chunk_rows)
-    # Read again for the series' lengths, the fit and the score.
-    path = work_dir(quotes.sparkSession, "fit-rows")
-    tr.write.parquet(path)
-    tr = quotes.sparkSession.read.schema(tr.schema).parquet(path)
-
-    chunks = tr.groupBy("symbol", "part").agg(F.max("t").alias("t"))
-    lengths = chunks.groupBy("symbol").agg(F.floor(F.max("t") * train_share).alias("train_end"))
-    # Values of an instrument are attached by chunk, so that a long series stays spread out.
-    tr = tr.join(chunks.select("symbol", "part").join(lengths, "symbol"), ["symbol", "part"])
-    scale = float(series.PRICE_SCALE)
-    tr = tr.selectExpr("symbol", "part", "t", "increment", "price", "cents", "train_end", "1D AS one",
-                       "signum(next_cents - cents) AS y",
-                       *[f"{p}{divisor_column(n)} / {scale}D AS {p}{divisor_column(n)}" for n in DIVISOR_LENGTHS for p in ("", "prev_")])
-
-    solve, pairs = _solve(ridge)
-    k = len(FEATURES)
-    # The move of the last training row ends on the first later one.
-    train = tr.where("t < train_end AND y IS NOT NULL")
-    sums = [f"sum({FEATURES[i]} * {FEATURES[j]}) AS xx_{i}_{j}" for i, j in pairs]
-    sums += [f"sum({FEATURES[i]} * y) AS xy_{i}" for i in range(k)]
-    gram = train.groupBy("symbol").agg(F.count(F.lit(1)).alias("train_rows"), *map(F.expr, sums))
-    schema = "symbol string, " + ", ".join(f"{w} double" for w in WEIGHT_COLUMNS)
-    weights = gram.mapInPandas(solve, schema).join(gram.selectExpr("symbol", "train_rows", "if(xy_0 < 0, -1, 1) AS common"), "symbol")
-
-    def signal(prefix: str) -> str:
-        return " + ".join(["w_one", *[f"{w} * {prefix}{f}" for w, f in zip(WEIGHT_COLUMNS[1:], FEATURES[1:])]])
-
-    later = tr.where("t > train_end")
-    scored = later.join(later.select("symbol", "part").distinct().join(weights, "symbol"), ["symbol", "part"]).selectExpr(
-        "symbol", "part", "t", "increment", "price", "cents", "0 AS sid", "y", "common", f"{signal('')} AS signal",
-        f"if(t = train_end + 1, null, {signal('prev_')}) AS prev_signal")
-    moves = scored.where("y IS NOT NULL").groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.avg((trading.position_of(F.col("signal")) == F.col("y")).cast("double")).alias("test_hit_rate"),
-        F.avg((F.col("common") == F.col("y")).cast("double")).alias("test_common_rate"))
-    stats = trading.stats_from_chunks(trading.resolve_chunks(trading.chunk_partials(
-        trading.change_rows(scored))), [System("fitted", (), False)])
-    out = weights.join(moves, "symbol", "left").join(stats.drop("system"), "symbol", "left")
+    early = warmup_weights(DIVISOR_LENGTHS, warmup)
+    chunk_rows = max(chunk_rows, *DIVISOR_LENGTHS)
+    numbered = series.number_distinct(series.distinct_quotes(quotes, bucket_bits), with_length=True)
+    rows = series.traded_chunks(numbered, max(DIVISOR_LENGTHS), chunk_rows, [
+        "increment", "last_t", f"CAST(floor(last_t * {float(train_share)}D) AS BIGINT) AS train_end"], ahead=1)
+
+    def sums(key: tuple[pa.Scalar, ...], chunk: pa.Table) -> pa.Table:
+        chunk = chunk.sort_by("t")
+        x, y = _features(chunk, early)
+        # The move of the last training row ends on the first later one.
+        train = chunk["own"].to_numpy() & (chunk["t"].to_numpy() < chunk["train_end"].to_numpy())
+        x, y = x[:, train], y[train]
+        xx, xy = x @ x.T, x @ y
+        values = [len(y), *(xx[i, j] for i, j in SUMS), *xy]
+        return pa.table([[key[0].as_py()], *(chunk[c][:1] for c in ("last_t", "train_end")), *([v] for v in values)],
+                        names=["symbol", "last_t", "train_end", "train_rows", *SUM_COLUMNS])
+
+    gram = rows.groupBy("symbol", "part").applyInArrow(
+        sums, "symbol string, last_t bigint, train_end bigint, train_rows bigint, " + ", ".join(f"{c} double" for c in SUM_COLUMNS))
+    gram = gram.groupBy("symbol").agg(*[F.max(c).alias(c) for c in ("last_t", "train_end")],
+                                      *[F.sum(c).alias(c) for c in ("train_rows", *SUM_COLUMNS)])
+    fitted = gram.where("train_rows > 0").mapInPandas(
+        _solve(ridge), "symbol string, last_t bigint, train_end bigint, train_rows bigint, common int, weights array<double>")
+    # An instrument's weights go to each of its chunks with later rows, so that a long series stays spread out.
+    fitted = fitted.selectExpr("symbol", f"explode(sequence((train_end - 1) div {chunk_rows}, (last_t - 1) div {chunk_rows})) AS part",
+                               "train_rows", "common", "weights")
+
+    def score(key: tuple[pa.Scalar, ...], chunk: pa.Table, model: pa.Table) -> pa.Table:
+        if not len(model) or not len(chunk):
+            return SCORES.empty_table()
+        chunk = chunk.sort_by("t")
+        own, t, train_end, last_t, cents, increment = (
+            chunk[c].to_numpy() for c in ("own", "t", "train_end", "last_t", "cents", "increment"))
+        x, y = _features(chunk, early)
+        signal = np.array(model["weights"][0].as_py()) @ x
+        later = own & (t > train_end)
+        trades = trading.summed_trades(signal[None, :], later, t == train_end + 1, cents, increment, np.zeros_like(t))
+        if not len(trades[0]):
+            trades = [pa.array([v], a.type) for v, a in zip([0] * 6 + [None] * 5, trades)]
+        moves = later & (t < last_t)
+        hits = [np.sum(moves), np.sum(np.where(signal < 0, -1, 1)[moves] == y[moves]), np.sum(y[moves] == model["common"][0].as_py())]
+        return pa.Table.from_arrays([
+            *(pa.array([k.as_py()], k.type) for k in key), *trades, *(pa.array([h], pa.int64()) for h in hits),
+            *(model[c].combine_chunks() for c in ("train_rows", "weights"))], schema=SCORES)
+
+    scored = rows.groupBy("symbol", "part").cogroup(fitted.groupBy("symbol", "part")).applyInArrow(
+        score, "symbol string, part bigint, sid int, within int, " + ", ".join(f"{c} bigint" for c in SCORES.names[4:-1])
+        + ", weights array<double>")
+    out = trading.resolve_chunks(scored).groupBy("symbol").agg(
+        F.any_value("weights").alias("weights"), F.max("train_rows").alias("train_rows"),
+        *[F.sum(c).alias(c) for c in ("test_rows", "hits", "common_hits")], *trading.outcome_sums())
+    rate = F.when(F.col("test_rows") > 0, F.col("test_rows"))
     return out.select(
-        "symbol", F.array(*WEIGHT_COLUMNS).alias("weights"), "train_rows",
-        F.coalesce("test_rows", F.lit(0)).alias("test_rows"), "test_hit_rate", "test_common_rate",
-        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("win_count", "loss_count", "tie_count")],
-        F.coalesce("grand_total", F.lit(0.0)).alias("grand_total"))
+        "symbol", "weights", "train_rows", "test_rows", (F.col("hits") / rate).alias("test_hit_rate"),
+        (F.col("common_hits") / rate).alias("test_common_rate"), "win_count", "loss_count", "tie_count",
+        series.from_cents(F.col("total_cents")).alias("grand_total"))
 
 
 def station_demand_forecast(trips: DataFrame, stations: DataFrame, first_day: str = "2026-08-01", days: int = 31,

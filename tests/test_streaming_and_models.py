@@ -177,6 +177,20 @@ def test_system_weight_fit(spark, sf001):
     assert sum(r.grand_total for r in fit) > 0
 
 
+def test_weight_fit_moves_prices_and_no_divisors(spark, sf0001, capsys):
+    q = spark.read.parquet(f"{sf0001}/wave_quotes.parquet")
+    fit = models.system_weight_fit(q)
+    fit.explain()
+    plan = capsys.readouterr().out
+    assert "cents" in plan and "d20" not in plan
+    small = {r.symbol: r for r in models.system_weight_fit(q, bucket_bits=4, chunk_rows=24).collect()}
+    rows = fit.collect()
+    assert rows and len(rows) == len(small)
+    for r in rows:
+        assert r.weights == pytest.approx(small[r.symbol].weights, abs=1e-9)
+        assert r[2:4] == small[r.symbol][2:4] and r[6:] == small[r.symbol][6:]
+
+
 def test_demand_forecast(spark, sf001):
     rides, stations = read_trips(spark, sf001), read_stations(spark, sf001)
     got = models.station_demand_forecast(rides, stations).collect()
