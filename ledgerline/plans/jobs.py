@@ -69,10 +69,12 @@ def usable_quotes(quotes: DataFrame, rejected_path: str) -> DataFrame:
     """Usable quotes, numbered and stored once for all steps that follow.
     Unusable ones go to ``rejected_path``."""
     numbered, no_key = screen_quotes(quotes)
+    # A good row needs no copy of its price: the steps use its cents.
+    numbered = numbered.withColumn("price", F.when(F.col("reason").isNotNull(), F.col("price")))
     good, bad = split_table(numbered, F.col("reason").isNotNull(),
                             work_dir(quotes.sparkSession, "numbered-quotes"))
     write_table(rejected_quotes(bad, no_key), rejected_path)
-    return good.drop("reason")
+    return good.drop("reason", "price")
 
 
 def backtest_job(spark: SparkSession, quotes_path: str, output_path: str, rejected_path: str,
@@ -111,9 +113,12 @@ def backtest_custom_job(spark: SparkSession, quotes_path: str, specs: DataFrame,
     checked = validate_specs(specs)
     write_table(checked.where(~F.col("valid")).select("spec_id", "reason"), quarantine_path)
     numbered = usable_quotes(read_quotes_fixed(spark, quotes_path), rejected_path)
-    write_table(spark.createDataFrame([], tables.STATS_SCHEMA), output_path)
+    mode = "overwrite"
     for systems in catalogue_blocks(checked, block):
-        trading.backtest_numbered(numbered, systems, **kw).write.mode("append").parquet(output_path)
+        trading.backtest_numbered(numbered, systems, **kw).write.mode(mode).parquet(output_path)
+        mode = "append"
+    if mode == "overwrite":
+        write_table(spark.createDataFrame([], tables.STATS_SCHEMA), output_path)
     return spark.read.schema(tables.STATS_SCHEMA).parquet(output_path)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import trading, trips
+from ledgerline.operators import series, trading, trips
 from ledgerline.operators.specs import rejected_specs
 from ledgerline.plans import jobs, queries
 from ledgerline.sources import tables, trip_csv
@@ -54,6 +54,24 @@ def test_catalogue_in_blocks(spark, quotes, tmp_path):
     out = jobs.backtest_custom_job(spark, f"{tmp_path}/quotes.parquet", specs, f"{tmp_path}/a",
                                    f"{tmp_path}/b", f"{tmp_path}/c", block=2)
     assert sorted(r.system for r in out.collect()) == ["2_6_vs_8_", "2_vs_4_", "4_"]
+    # A later run replaces the result, also by an empty one.
+    for good in (2, 0):
+        out = jobs.backtest_custom_job(spark, f"{tmp_path}/quotes.parquet", specs.limit(3).where(f"spec_id <= {good}"),
+                                       f"{tmp_path}/a", f"{tmp_path}/b", f"{tmp_path}/c")
+        assert out.count() == good
+
+
+def test_every_version_of_a_pair_conflicts(spark):
+    rows = [("AA", i, float(p), 0) for i, p in ((1, 1), (2, 1), (2, 2), (2, 3), (3, 3), (3, 3), (9, 1), (9, 2))] + [("BB", 9, 1.0, 0)]
+    found = series.flag_conflicts(series.distinct_quotes(spark.createDataFrame(rows, tables.QUOTES_SCHEMA), 1))
+    assert sorted((r.symbol, r.increment, r.price) for r in found.where("reason IS NOT NULL").collect()) == [
+        ("AA", 2, 1.0), ("AA", 2, 2.0), ("AA", 2, 3.0), ("AA", 9, 1.0), ("AA", 9, 2.0)]
+
+
+def test_stored_quotes_keep_one_copy_of_the_price(spark, quotes, tmp_path):
+    numbered = jobs.usable_quotes(quotes, f"{tmp_path}/rejected")
+    assert "cents" in numbered.columns and "price" not in numbered.columns
+    assert sorted(trading.backtest_numbered(numbered).collect()) == sorted(trading.backtest(quotes).collect())
 
 
 def test_rejected_specs(spark):
